@@ -13,6 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,11 +125,13 @@ def _tile_extent(block: int) -> tuple[Column, Column, Column, Column]:
 
 
 def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
-    """Partial block sums of distinct tiles with grid: one row per tile and block.
+    """Partial block sums of tiles with grid: one row per tile row and block touched.
 
-    Columns: raster_id, block_row, block_col, valid_pixels, total (the sum of
-    valid pixels, 0.0 when none).  Tiles inside a single block are reduced in
-    place; tiles that straddle block edges are exploded to pixels first.
+    Columns: the tile key, block_row, block_col, valid_pixels, total (the sum
+    of valid pixels, 0.0 when none).  Tiles inside a single block are reduced
+    in place; tiles that straddle block edges are exploded to pixels first.
+    Copies of a tile give equal rows, which the caller drops by key; no pixel
+    array is shuffled on the way.
     """
     stored = tiles.filter(F.col("pixel_values").isNotNull() & (F.col("width") > 0)
                           & (F.size("pixel_values") > 0))
@@ -141,15 +146,15 @@ def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
         lambda a, x: F.when(is_valid(x, nodata),
                             F.struct((a["n"] + 1).alias("n"), (a["s"] + x.cast("double")).alias("s")))
         .otherwise(a))
-    whole = inside.select("raster_id", br0.cast("int").alias("block_row"),
+    whole = inside.select(*TILE_KEY, br0.cast("int").alias("block_row"),
                           bc0.cast("int").alias("block_col"), acc.alias("__acc")).select(
-        "raster_id", "block_row", "block_col",
+        *TILE_KEY, "block_row", "block_col",
         F.col("__acc.n").alias("valid_pixels"), F.col("__acc.s").alias("total"))
 
-    pixels = tile_pixels(straddling, None)
+    pixels = tile_pixels(straddling, None, keep=("band", "tile_row", "tile_col"))
     valid = is_valid(F.col("value"), F.col("g_nodata"))
     split = pixels.groupBy(
-        "raster_id", F.floor(F.col("px_row") / block).cast("int").alias("block_row"),
+        *TILE_KEY, F.floor(F.col("px_row") / block).cast("int").alias("block_row"),
         F.floor(F.col("px_col") / block).cast("int").alias("block_col")).agg(
         F.count_if(valid).cast("bigint").alias("valid_pixels"),
         F.coalesce(F.sum(F.when(valid, F.col("value").cast("double"))), F.lit(0.0)).alias("total"))
@@ -157,19 +162,48 @@ def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
 
 
 def block_sums(tiles: DataFrame, block: int = 128) -> DataFrame:
-    """Sum valid pixels per raster and block of distinct tiles with grid.
+    """Sum valid pixels per raster and block of tiles with grid (copies allowed).
 
     One row per raster and block holding at least one stored pixel:
     raster_id, block_row, block_col, valid_pixels, total (NULL when the block
     has no valid pixel).  The totals of a raster add up to the sum of its
     valid pixels.
     """
-    parts = tile_block_sums(tiles, block)
+    parts = tile_block_sums(tiles, block).dropDuplicates([*TILE_KEY, "block_row", "block_col"])
     summed = parts.groupBy("raster_id", "block_row", "block_col").agg(
         F.sum("valid_pixels").cast("bigint").alias("valid_pixels"), F.sum("total").alias("total"))
     return summed.withColumn("total", F.when(F.col("valid_pixels") > 0, F.col("total")))
 
 
+def coarser_sums(sums: DataFrame, factor: int) -> DataFrame:
+    """Block sums at ``factor`` times the block size, from finer block sums."""
+    coarse = sums.groupBy(
+        "raster_id", F.floor(F.col("block_row") / factor).cast("int").alias("block_row"),
+        F.floor(F.col("block_col") / factor).cast("int").alias("block_col")).agg(
+        F.sum("valid_pixels").cast("bigint").alias("valid_pixels"), F.sum("total").alias("total"))
+    return coarse.withColumn("total", F.when(F.col("valid_pixels") > 0, F.col("total")))
+
+
+def _scatter(*cols: Column) -> Column:
+    """Dense row-major arrays from sorted (positions, values) lists; gaps are NULL.
+
+    When a position is reported twice the first value stays.  A numpy
+    scatter per cell is linear in its size.  The function is defined here so
+    that it is shipped to the Python workers by value.
+    """
+    def scatter(positions: pd.Series, values: pd.Series, sizes: pd.Series) -> pd.Series:
+        out = []
+        for pos, vals, n in zip(positions, values, sizes):
+            dense = np.full(int(n), None, dtype=object)
+            pos = np.asarray(pos, dtype=np.int64)
+            vals = np.asarray(vals, dtype=object)
+            dense[pos[::-1]] = vals[::-1]
+            out.append(dense)
+        return pd.Series(out)
+
+    return F.pandas_udf(scatter, "array<float>")(*cols)
+
+
 def retile(pixels: DataFrame, size: int, keys: Sequence[str] = ("raster_id",)) -> DataFrame:
     """Cut pixels into numbered ``size`` x ``size`` cells, one row-major array each.
 
@@ -187,11 +221,7 @@ def retile(pixels: DataFrame, size: int, keys: Sequence[str] = ("raster_id",)) -
     pos = (F.col("px_row") - F.col("cell_row") * size) * F.col("width") + (F.col("px_col") - F.col("cell_col") * size)
     grouped = keyed.groupBy(*keys, "cell_row", "cell_col", "width", "height").agg(
         F.array_sort(F.collect_list(F.struct(pos.alias("k"), F.col("value").alias("v")))).alias("__e"))
-    # A position reported twice (an over-long tile array reaching into the
-    # next tile) keeps its first value, so the map keys stay unique.
-    first_only = F.filter("__e", lambda x, i: (i == 0) | (F.col("__e")[i - 1]["k"] != x["k"]))
-    grouped = grouped.withColumn("__m", F.map_from_entries(first_only))
     return grouped.select(
         *keys, "cell_row", "cell_col", "width", "height",
-        F.transform(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1),
-                    lambda i: F.element_at(F.col("__m"), i)).cast("array<float>").alias("pixel_values"))
+        _scatter(F.transform("__e", lambda x: x["k"]), F.transform("__e", lambda x: x["v"]),
+                 F.col("width") * F.col("height")).alias("pixel_values"))
