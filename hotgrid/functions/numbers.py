@@ -45,3 +45,8 @@ def log_scale(c: Column) -> Column:
 def round_half_up(c: Column, digits: int = 3) -> Column:
     """Round to ``digits`` decimals with halves away from zero."""
     return F.round(c, digits)
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

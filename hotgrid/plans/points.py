@@ -240,3 +240,99 @@ def cluster_hotspot_variants(spark: SparkSession, base_dir: str, k: int = 15, n:
         hot = hot.select(F.lit(name).alias("variant"), "doc_id", "lon", "lat", *MEASURES, "cluster")
         out = hot if out is None else out.unionByName(hot)
     return out
+
+
+# Reference SQL (DuckDB, tables as views by name) for the flattening rules
+# above: a measure is trimmed decimal or exponent text; anything else is 0.
+_NUM = r"""COALESCE(CASE WHEN isfinite(TRY_CAST(regexp_extract({x}, '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE))
+  THEN TRY_CAST(regexp_extract({x}, '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE) END, 0.0)"""
+
+FLAT_POINTS_SQL = f"""
+SELECT doc_id,
+       COALESCE(geometry.coordinates[1], 0.0) AS lon,
+       COALESCE(geometry.coordinates[2], 0.0) AS lat,
+       {_NUM.format(x="properties.pop")} AS pop,
+       {_NUM.format(x="properties.old_females")} AS old_females
+FROM point_docs
+"""
+
+GLOBAL_SUMMARY_SQL = f"""
+SELECT AVG(lon) AS lon_mean, AVG(lat) AS lat_mean, MAX(pop) AS pop_max,
+       MAX(old_females) AS old_females_max, COUNT(*) AS n_points
+FROM ({FLAT_POINTS_SQL}) f
+"""
+
+THRESHOLD_HOTSPOTS_SQL = f"""
+WITH f AS ({FLAT_POINTS_SQL}),
+l AS (SELECT doc_id, lon, lat,
+             CASE WHEN pop + 1 > 0 THEN LOG10(pop + 1) END AS p,
+             CASE WHEN old_females + 1 > 0 THEN LOG10(old_females + 1) END AS q FROM f)
+SELECT doc_id, lon, lat, p AS pop, q AS old_females FROM l
+WHERE p > 0.75 * (SELECT MAX(p) FROM l) AND q > 0.75 * (SELECT MAX(q) FROM l)
+"""
+
+MIN_MAX_SCALED_POINTS_SQL = f"""
+WITH f AS ({FLAT_POINTS_SQL}),
+s AS (SELECT MIN(pop) a, MAX(pop) b, MIN(old_females) c, MAX(old_females) d FROM f)
+SELECT doc_id, lon, lat,
+       ROUND(CASE WHEN b = a THEN 0.5 ELSE (pop - a) / (b - a) END, 3) AS pop,
+       ROUND(CASE WHEN d = c THEN 0.5 ELSE (old_females - c) / (d - c) END, 3) AS old_females
+FROM f, s
+"""
+
+LOG_INTENSITY_MAP_SQL = f"""
+WITH f AS ({FLAT_POINTS_SQL}),
+l AS (SELECT doc_id, lon, lat, CASE WHEN pop + 1 > 0 THEN LOG10(pop + 1) END AS v FROM f),
+s AS (SELECT MIN(v) a, MAX(v) b FROM l)
+SELECT doc_id, lon, lat,
+       CASE WHEN v IS NULL THEN NULL WHEN b = a THEN 0.5 ELSE (v - a) / (b - a) END AS intensity
+FROM l, s
+"""
+
+TOP_TEN_POINTS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY pop DESC, doc_id) AS INTEGER) AS rank, doc_id, lon, lat, pop
+FROM ({FLAT_POINTS_SQL}) f ORDER BY pop DESC, doc_id LIMIT 10
+"""
+
+_LOCATED = """
+SELECT doc_id, geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat
+FROM point_docs
+WHERE len(geometry.coordinates) >= 2 AND geometry.coordinates[1] IS NOT NULL
+  AND geometry.coordinates[2] IS NOT NULL
+"""
+
+BOX_LOOKUP_SQL = f"""
+SELECT doc_id, lon, lat FROM ({_LOCATED}) p
+WHERE lon BETWEEN 179 AND 180 AND lat BETWEEN 83 AND 84
+"""
+
+BOX_PREVIEW_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY lon, lat, doc_id) AS INTEGER) AS rank, doc_id, lon, lat
+FROM ({BOX_LOOKUP_SQL}) b ORDER BY lon, lat, doc_id LIMIT 5
+"""
+
+_HAV = """2 * 6378100.0 * ASIN(SQRT(LEAST(GREATEST(
+  POWER(SIN(RADIANS({lat2} - {lat1}) / 2), 2)
+  + COS(RADIANS({lat1})) * COS(RADIANS({lat2})) * POWER(SIN(RADIANS({lon2} - {lon1}) / 2), 2), 0.0), 1.0)))"""
+
+NEAREST_POINTS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY d, doc_id) AS INTEGER) AS rank, doc_id, lon, lat, d AS distance_m
+FROM (SELECT *, {_HAV.format(lon1="-179.95", lat1="83.3", lon2="lon", lat2="lat")} AS d FROM ({_LOCATED}) p) x
+ORDER BY d, doc_id LIMIT 5
+"""
+
+DUPLICATE_LOCATION_REPORT_SQL = f"""
+SELECT lon, lat, COUNT(*) AS n_docs, list_sort(list(doc_id)) AS doc_ids
+FROM ({_LOCATED}) p GROUP BY lon, lat HAVING COUNT(*) >= 2
+"""
+
+NEAREST_HOTSPOT_DISTANCE_SQL = f"""
+WITH h AS ({THRESHOLD_HOTSPOTS_SQL}),
+p AS ({_LOCATED}),
+d AS (SELECT p.doc_id, h.doc_id AS hotspot_doc_id,
+             {_HAV.format(lon1="p.lon", lat1="p.lat", lon2="h.lon", lat2="h.lat")} AS distance_m
+      FROM p, h)
+SELECT p.doc_id, b.hotspot_doc_id, b.distance_m FROM p LEFT JOIN
+  (SELECT doc_id, arg_min(hotspot_doc_id, (distance_m, hotspot_doc_id)) AS hotspot_doc_id,
+          MIN(distance_m) AS distance_m FROM d GROUP BY doc_id) b USING (doc_id)
+"""

@@ -456,3 +456,206 @@ def ingest_reconciliation(spark: SparkSession, base_dir: str, block: int = 128)
     return both.select("lon", "lat", status.alias("status"),
                        F.coalesce(F.col("store_docs"), F.lit(0)).cast("bigint").alias("store_docs"),
                        "raster_pop", "store_pop")
+
+
+# Reference SQL (DuckDB, tables as views by name).  ``_PIXELS`` explodes
+# distinct stored tiles into pixels with the element-to-pixel rule above;
+# ``mv`` is the value with NaN and nodata masked.
+_PIXELS = """
+t AS (SELECT DISTINCT ON (raster_id, band, tile_row, tile_col) * FROM raster_tiles
+      WHERE pixel_values IS NOT NULL),
+u AS (SELECT raster_id, tile_row, tile_col, width,
+             unnest(generate_series(0, len(pixel_values) - 1)) AS i, unnest(pixel_values) AS v FROM t),
+px AS (SELECT u.raster_id, CAST(u.tile_row * r.tile_height + i // u.width AS INTEGER) AS px_row,
+              CAST(u.tile_col * r.tile_width + i % u.width AS INTEGER) AS px_col, v,
+              CASE WHEN isnan(v) OR CAST(v AS DOUBLE) = r.nodata THEN NULL ELSE v END AS mv
+       FROM u JOIN rasters r USING (raster_id))
+"""
+
+BLOCK_SUMS_SQL = f"""
+WITH {_PIXELS}
+SELECT raster_id, CAST(px_row // 128 AS INTEGER) AS block_row, CAST(px_col // 128 AS INTEGER) AS block_col,
+       COUNT(mv) AS valid_pixels, SUM(CAST(mv AS DOUBLE)) AS total
+FROM px GROUP BY ALL
+"""
+
+MULTISCALE_BLOCK_SUMS_SQL = f"""
+WITH {_PIXELS}, s AS (SELECT unnest([128, 256, 512]) AS block_size)
+SELECT CAST(block_size AS INTEGER) AS block_size, raster_id, CAST(px_row // block_size AS INTEGER) AS block_row,
+       CAST(px_col // block_size AS INTEGER) AS block_col, COUNT(mv) AS valid_pixels,
+       SUM(CAST(mv AS DOUBLE)) AS total
+FROM px, s WHERE raster_id IN (101, 102) GROUP BY ALL
+"""
+
+WINDOW_TOTALS_SQL = f"""
+WITH {_PIXELS},
+w AS (SELECT raster_id, COUNT(mv) AS valid_pixels, SUM(CAST(mv AS DOUBLE)) AS total FROM px
+      WHERE px_row BETWEEN 128 AND 255 AND px_col BETWEEN 92032 AND 92139 GROUP BY raster_id)
+SELECT r.raster_id, COALESCE(w.valid_pixels, 0) AS valid_pixels, w.total
+FROM rasters r LEFT JOIN w USING (raster_id) WHERE r.raster_id IN (101, 102, 103)
+"""
+
+WINDOW_PIXELS_SQL = f"""
+WITH {_PIXELS}
+SELECT raster_id, px_row, px_col, mv AS value FROM px
+WHERE raster_id IN (101, 102) AND px_row BETWEEN 100 AND 227 AND px_col BETWEEN 91900 AND 92139
+"""
+
+PIXEL_SCAN_SQL = f"""
+WITH {_PIXELS}
+SELECT px.raster_id, px_row, px_col, r.origin_lon + (px_col + 0.5) * r.pixel_width AS lon,
+       r.origin_lat + (px_row + 0.5) * r.pixel_height AS lat, mv AS value
+FROM px JOIN rasters r USING (raster_id)
+"""
+
+POSITIVE_PIXELS_SQL = f"""
+WITH {_PIXELS}
+SELECT raster_id, px_row, px_col, GREATEST(mv, 0) AS value FROM px WHERE mv IS NOT NULL AND mv > 0
+"""
+
+_BLOCK_LAYERS = f"""
+WITH {_PIXELS},
+b AS (SELECT CAST(px_row // 128 AS INTEGER) AS block_row, CAST(px_col // 128 AS INTEGER) AS block_col,
+             SUM(CASE WHEN raster_id = {{a}} THEN CAST(mv AS DOUBLE) END) AS x,
+             SUM(CASE WHEN raster_id = {{b}} THEN CAST(mv AS DOUBLE) END) AS y
+      FROM px WHERE raster_id IN ({{a}}, {{b}}) GROUP BY ALL)
+"""
+
+YEAR_OVER_YEAR_BLOCKS_SQL = _BLOCK_LAYERS.format(a=101, b=103) + """
+SELECT block_row, block_col, x AS pop_2020, y AS pop_2019, x - y AS change FROM b
+WHERE x IS NOT NULL OR y IS NOT NULL
+"""
+
+RASTER_BLOCK_POINTS_SQL = _BLOCK_LAYERS.format(a=101, b=102) + """
+SELECT block_row, block_col,
+       r.origin_lon + (128 * block_col + LEAST(128, r.width - 128 * block_col) / 2.0) * r.pixel_width AS lon,
+       r.origin_lat + (128 * block_row + LEAST(128, r.height - 128 * block_row) / 2.0) * r.pixel_height AS lat,
+       x AS pop, y AS old_females
+FROM b, (SELECT * FROM rasters WHERE raster_id = 101) r
+WHERE COALESCE(x, 0) > 0 OR COALESCE(y, 0) > 0
+"""
+
+HOTSPOT_BLOCKS_FROM_TILES_SQL = f"""
+WITH k AS ({RASTER_BLOCK_POINTS_SQL}),
+l AS (SELECT block_row, block_col, lon, lat,
+             CASE WHEN COALESCE(pop, 0) + 1 > 0 THEN LOG10(COALESCE(pop, 0) + 1) END AS p,
+             CASE WHEN COALESCE(old_females, 0) + 1 > 0 THEN LOG10(COALESCE(old_females, 0) + 1) END AS q
+      FROM k)
+SELECT block_row, block_col, lon, lat, p AS pop, q AS old_females FROM l
+WHERE p > 0.75 * (SELECT MAX(p) FROM l) AND q > 0.75 * (SELECT MAX(q) FROM l)
+"""
+
+RASTER_CATALOGUE_SQL = """
+WITH s AS (SELECT raster_id, COUNT(*) AS n FROM
+           (SELECT DISTINCT raster_id, band, tile_row, tile_col FROM raster_tiles) GROUP BY raster_id)
+SELECT r.raster_id, width, height, tile_width, tile_height, origin_lon AS "left",
+       origin_lat + height * pixel_height AS bottom, origin_lon + width * pixel_width AS "right",
+       origin_lat AS top, crs, nodata,
+       CAST(CEIL(width / tile_width) * CEIL(height / tile_height) AS BIGINT) AS tile_count,
+       COALESCE(s.n, 0) AS tiles_stored,
+       COALESCE(s.n, 0) / (CEIL(width / tile_width) * CEIL(height / tile_height)) AS coverage
+FROM rasters r LEFT JOIN s USING (raster_id)
+"""
+
+RASTER_METADATA_MESSAGES_SQL = """
+SELECT raster_id, width, height, 128 AS blockxsize, 128 AS blockysize,
+       [origin_lon, origin_lat + height * pixel_height, origin_lon + width * pixel_width, origin_lat] AS bounds,
+       CAST(CEIL(width / 128) * CEIL(height / 128) AS BIGINT) AS window_count
+FROM rasters
+"""
+
+BLOCK_WINDOWS_SQL = """
+WITH rb AS (SELECT raster_id, width, height, CAST(CEIL(width / 128) AS BIGINT) AS nc,
+                   unnest(generate_series(0, CAST(CEIL(height / 128) AS BIGINT) - 1)) AS block_row FROM rasters),
+cb AS (SELECT *, unnest(generate_series(0, nc - 1)) AS block_col FROM rb)
+SELECT raster_id, CAST(block_row AS INTEGER) AS block_row, CAST(block_col AS INTEGER) AS block_col,
+       block_row * nc + block_col AS window_index, CAST(128 * block_col AS INTEGER) AS col_off,
+       CAST(128 * block_row AS INTEGER) AS row_off, CAST(LEAST(128, width - 128 * block_col) AS INTEGER) AS width,
+       CAST(LEAST(128, height - 128 * block_row) AS INTEGER) AS height
+FROM cb
+"""
+
+LAYER_ALIGNMENT_CHECK_SQL = """
+SELECT a.raster_id AS raster_a, b.raster_id AS raster_b,
+       COALESCE(a.width = b.width AND a.height = b.height AND a.origin_lon = b.origin_lon
+                AND a.origin_lat = b.origin_lat AND a.pixel_width = b.pixel_width
+                AND a.pixel_height = b.pixel_height AND a.crs = b.crs, FALSE) AS aligned
+FROM rasters a JOIN rasters b ON a.raster_id < b.raster_id
+"""
+
+MASKED_TILES_SQL = """
+SELECT t.raster_id, band, tile_row, tile_col, t.width, t.height,
+       list_transform(pixel_values, lambda x: CASE WHEN isnan(x) OR CAST(x AS DOUBLE) = r.nodata THEN NULL ELSE x END)
+         AS pixel_values
+FROM (SELECT DISTINCT ON (raster_id, band, tile_row, tile_col) * FROM raster_tiles) t
+JOIN rasters r USING (raster_id)
+"""
+
+RASTER_VALUE_PROFILE_SQL = f"""
+WITH {_PIXELS},
+c AS (SELECT raster_id, COUNT(*) AS tile_rows FROM raster_tiles GROUP BY raster_id),
+d AS (SELECT raster_id, COUNT(*) AS tiles, COUNT(*) FILTER (WHERE pixel_values IS NULL) AS null_tiles,
+             SUM(COALESCE(len(pixel_values), 0)) AS pixels
+      FROM (SELECT DISTINCT ON (raster_id, band, tile_row, tile_col) * FROM raster_tiles) GROUP BY raster_id),
+p AS (SELECT px.raster_id,
+             COUNT(*) FILTER (WHERE NOT isnan(v) AND CAST(v AS DOUBLE) = r.nodata) AS nodata_pixels,
+             COUNT(*) FILTER (WHERE isnan(v)) AS nan_pixels,
+             COUNT(*) FILTER (WHERE mv < 0) AS negative_pixels, COUNT(*) FILTER (WHERE mv = 0) AS zero_pixels,
+             COUNT(*) FILTER (WHERE mv > 0) AS positive_pixels, SUM(CAST(mv AS DOUBLE)) AS valid_sum
+      FROM px JOIN rasters r USING (raster_id) GROUP BY px.raster_id)
+SELECT r.raster_id, COALESCE(tile_rows, 0) AS tile_rows, COALESCE(tiles, 0) AS tiles,
+       COALESCE(tile_rows, 0) - COALESCE(tiles, 0) AS duplicate_rows, COALESCE(null_tiles, 0) AS null_tiles,
+       CAST(COALESCE(pixels, 0) AS BIGINT) AS pixels, COALESCE(nodata_pixels, 0) AS nodata_pixels,
+       COALESCE(nan_pixels, 0) AS nan_pixels, COALESCE(negative_pixels, 0) AS negative_pixels,
+       COALESCE(zero_pixels, 0) AS zero_pixels, COALESCE(positive_pixels, 0) AS positive_pixels, valid_sum
+FROM rasters r LEFT JOIN c USING (raster_id) LEFT JOIN d USING (raster_id) LEFT JOIN p USING (raster_id)
+"""
+
+BLOCK_SUBDIVISION_SQL = f"""
+WITH {_PIXELS},
+b AS (SELECT DISTINCT CAST(px_row // 128 AS INTEGER) AS block_row, CAST(px_col // 128 AS INTEGER) AS block_col
+      FROM px WHERE raster_id = 101),
+g AS (SELECT * FROM rasters WHERE raster_id = 101),
+w AS (SELECT block_row, block_col, 128 * block_col AS c0, 128 * block_row AS r0,
+             128 * block_col + LEAST(128, g.width - 128 * block_col) AS c1,
+             128 * block_row + LEAST(128, g.height - 128 * block_row) AS r1 FROM b, g),
+s AS (SELECT unnest([0, 1, 2, 3]) AS k)
+SELECT block_row, block_col, CAST(sr.k AS INTEGER) AS sub_row, CAST(sc.k AS INTEGER) AS sub_col,
+       CAST(c0 + 32 * sc.k AS INTEGER) AS col_off, CAST(r0 + 32 * sr.k AS INTEGER) AS row_off,
+       CAST(LEAST(32, c1 - (c0 + 32 * sc.k)) AS INTEGER) AS width,
+       CAST(LEAST(32, r1 - (r0 + 32 * sr.k)) AS INTEGER) AS height
+FROM w, s sr, s sc
+WHERE c1 - (c0 + 32 * sc.k) > 0 AND r1 - (r0 + 32 * sr.k) > 0
+"""
+
+TILE_VALIDATION_SQL = """
+WITH k AS (SELECT raster_id, band, tile_row, tile_col, COUNT(*) AS copies,
+                  COUNT(DISTINCT hash(width, height, pixel_values, pixel_values IS NULL)) > 1 AS conflict,
+                  any_value(width) AS width, any_value(height) AS height,
+                  bool_or(pixel_values IS NULL) AS is_null, any_value(len(pixel_values)) AS n
+           FROM raster_tiles GROUP BY ALL)
+SELECT k.raster_id, band, tile_row, tile_col, copies,
+       CASE WHEN conflict THEN 'conflict'
+            WHEN r.raster_id IS NULL THEN 'unknown_raster'
+            WHEN tile_row < 0 OR tile_col < 0 OR tile_row >= CEIL(r.height / r.tile_height)
+                 OR tile_col >= CEIL(r.width / r.tile_width) THEN 'out_of_grid'
+            WHEN k.width <> LEAST(r.tile_width, r.width - tile_col * r.tile_width)
+                 OR k.height <> LEAST(r.tile_height, r.height - tile_row * r.tile_height) THEN 'bad_size'
+            WHEN is_null THEN 'null_values'
+            WHEN n <> k.width * k.height THEN 'bad_length'
+            ELSE 'ok' END AS status
+FROM k LEFT JOIN rasters r USING (raster_id)
+"""
+
+POINT_RASTER_SAMPLE_SQL = f"""
+WITH {_PIXELS},
+g AS (SELECT * FROM rasters WHERE raster_id = 101),
+p AS (SELECT doc_id, geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat FROM point_docs),
+q AS (SELECT doc_id, CAST(FLOOR((lon - g.origin_lon) / g.pixel_width) AS BIGINT) AS c,
+             CAST(FLOOR((lat - g.origin_lat) / g.pixel_height) AS BIGINT) AS r, g.width, g.height FROM p, g),
+k AS (SELECT doc_id, CASE WHEN c BETWEEN 0 AND width - 1 AND r BETWEEN 0 AND height - 1 THEN r END AS px_row,
+             CASE WHEN c BETWEEN 0 AND width - 1 AND r BETWEEN 0 AND height - 1 THEN c END AS px_col FROM q)
+SELECT doc_id, CAST(k.px_row AS INTEGER) AS px_row, CAST(k.px_col AS INTEGER) AS px_col, px.mv AS value
+FROM k LEFT JOIN (SELECT * FROM px WHERE raster_id = 101) px
+  ON px.px_row = k.px_row AND px.px_col = k.px_col
+"""
