@@ -191,6 +191,11 @@ def feature_parts(body):
         o = loads(body)
     except ValueError:
         return ("bad_json", None, None, None, None, None)
+    return feature_object_parts(o)
+
+
+def feature_object_parts(o):
+    """``feature_parts`` of an already parsed Feature."""
     if not isinstance(o, dict):
         return ("bad_json", None, None, None, None, None)
     g = o.get("geometry")
