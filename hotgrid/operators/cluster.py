@@ -41,12 +41,16 @@ def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int = 15, seed: int = 1
     """Fit k-means (k-means|| start, 20 iterations) on ``columns``.
 
     Returns the model and the assembled input in its stable layout.  MLlib
-    caches the vectors itself for the iterations of the fit.
+    caches the vectors itself for the iterations of the fit.  With fewer
+    distinct points than ``k`` the model gets one centre per distinct point
+    (at least two, which MLlib requires).
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = assemble(stable_layout(df, key, parts), columns)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
+    distinct = df.select(*columns).distinct().limit(k).count()
+    model = KMeans(k=max(2, min(k, distinct)), seed=seed, featuresCol="features",
+                   predictionCol="cluster").fit(data)
     return model, data
 
 
