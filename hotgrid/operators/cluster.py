@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from hotgrid.operators.measures import min_max_scale
+from hotgrid.session import workspace
 
 
 def assemble(df: DataFrame, columns: Sequence[str], out: str = "features") -> DataFrame:
@@ -40,15 +41,17 @@ def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int = 15, seed: int = 1
                key: str = "doc_id", partitions: int | None = None) -> tuple[KMeansModel, DataFrame]:
     """Fit k-means (k-means|| start, 20 iterations) on ``columns``.
 
-    Returns the model and the assembled input in its stable layout.  MLlib
-    caches the vectors itself for the iterations of the fit.  With fewer
+    Returns the model and the assembled input in its stable layout.  With fewer
     distinct points than ``k`` the model gets one centre per distinct point
     (at least two, which MLlib requires).
     """
     spark = df.sparkSession
+    workspace(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = assemble(stable_layout(df, key, parts), columns)
-    distinct = df.select(*columns).distinct().limit(k).count()
+    # The fit scans its input once per iteration: the input is computed once
+    # and saved to the checkpoint folder, so every pass reads plain rows.
+    data = assemble(stable_layout(df, key, parts), columns).checkpoint()
+    distinct = data.select(*columns).distinct().limit(k).count()
     model = KMeans(k=max(2, min(k, distinct)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(data)
     return model, data
