@@ -198,7 +198,7 @@ def value_profile(tiles: DataFrame, cat: DataFrame) -> DataFrame:
 def raster_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of each raster's stored tiles and pixels (zeros for rasters without tiles)."""
     cat, tiles = _sources(spark, base_dir)
-    return value_profile(tiles, cat)
+    return value_profile(rs.spread_tiles(tiles), cat)
 
 
 def _pixels(spark: SparkSession, base_dir: str, ids=None, tile_filter=None) -> DataFrame:
@@ -275,7 +275,7 @@ def _tiles_with_grid(spark: SparkSession, base_dir: str, ids=None) -> DataFrame:
     if ids is not None:
         cat = rs.catalogue_ids(cat, ids)
         tiles = tiles.filter(F.col("raster_id").isin(list(ids)))
-    return rs.with_grid(tiles, cat)
+    return rs.with_grid(rs.spread_tiles(tiles), cat)
 
 
 def block_sums(spark: SparkSession, base_dir: str, block: int = 128) -> DataFrame:

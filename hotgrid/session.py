@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Decoding JSON or exploding pixel arrays is CPU work per row; a table
+    stored as one large row group would otherwise be decoded by one task.
+    A scan with enough splits (any large table) is returned unchanged, so
+    this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def workspace(spark: SparkSession) -> str:
     """Shared folder for checkpoints, state and written tables.
 

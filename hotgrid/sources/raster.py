@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators.joins import bounded_broadcast
-from hotgrid.session import read_table
+from hotgrid.session import read_table, spread
 
 TILE_KEY = ["raster_id", "band", "tile_row", "tile_col"]
 GRID_COLS = ["width", "height", "tile_width", "tile_height", "origin_lon", "origin_lat",
@@ -34,6 +34,11 @@ def read_tiles(spark: SparkSession, base_dir: str, name: str = "raster_tiles") -
     return read_table(spark, base_dir, name)
 
 
+def spread_tiles(tiles: DataFrame) -> DataFrame:
+    """Tiles spread over the cores before pixel-level work (see ``session.spread``)."""
+    return spread(tiles)
+
+
 def raster_header(catalogue: DataFrame, raster_id: int) -> dict:
     """The catalogue row of one raster as a dict (a raster header, a few fields)."""
     rows = catalogue.filter(F.col("raster_id") == raster_id).limit(2).collect()
