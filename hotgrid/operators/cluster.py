@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from hotgrid.operators.features import in_clusters
 from hotgrid.operators.measures import min_max_scale
 from hotgrid.session import workspace
 
@@ -101,8 +102,7 @@ def cluster_hotspots(points: DataFrame, features: Sequence[str] = ("lon", "lat",
     measures = [c for c in features if c not in ("lon", "lat")]
     model, data = fit_kmeans(points.select("doc_id", *features), features, k, seed)
     centres = cluster_centres(model, features)
-    chosen = F.broadcast(top_clusters(centres, rank_by, n, k))
-    kept = assign_clusters(data, model).join(chosen, "cluster", "left_semi")
+    kept = in_clusters(assign_clusters(data, model), top_clusters(centres, rank_by, n, k))
     flat = kept.select("doc_id", *features, "cluster")
     out = min_max_scale(flat, measures, digits=digits)
     return out.select("doc_id", "lon", "lat", *measures, "cluster")

@@ -52,6 +52,22 @@ def feature_collection(features: DataFrame, feature_col: str, order: Sequence[st
     )
 
 
+def encode_messages(df: DataFrame) -> DataFrame:
+    """Each row as UTF-8 JSON bytes in ``value``; NULL fields are written as null."""
+    return df.select(F.encode(to_json_text(F.struct(*[F.col(c) for c in df.columns])), "UTF-8").alias("value"))
+
+
+def write_features(df: DataFrame, target: str, mode: str = "append", fmt: str = "parquet",
+                   **options) -> None:
+    """Write result features to a collection in one distributed write.
+
+    ``append`` adds the rows (a rerun adds them again, as an append-only
+    results collection does); ``overwrite`` replaces the collection.  Other
+    formats, such as a document-store connector, take their options here.
+    """
+    df.write.format(fmt).mode(mode).options(**options).save(target)
+
+
 def to_json_text(c: Column) -> Column:
     """JSON text of a struct; NULL fields are written as ``null``, not dropped."""
     return F.to_json(c, {"ignoreNullFields": "false"})

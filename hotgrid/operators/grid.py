@@ -83,6 +83,30 @@ def block_centre(block_row: Column, block_col: Column, block: int, prefix: str =
     return lon, lat
 
 
+def window_bounds(windows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add left, bottom, right, top in degrees to block windows of catalogued rasters.
+
+    ``windows`` has raster_id, col_off, row_off, width and height; the
+    catalogue side has one row per raster and is broadcast after a size check.
+    """
+    from hotgrid.sources.raster import grid_of
+
+    g = windows.join(grid_of(catalogue), "raster_id")
+    left = F.col("g_origin_lon") + F.col("col_off") * F.col("g_pixel_width")
+    top = F.col("g_origin_lat") + F.col("row_off") * F.col("g_pixel_height")
+    out = g.withColumns({
+        "left": left, "top": top,
+        "right": left + F.col("width") * F.col("g_pixel_width"),
+        "bottom": top + F.col("height") * F.col("g_pixel_height")})
+    return out.drop(*[c for c in out.columns if c.startswith("g_")])
+
+
+def window_centre(bounds: DataFrame) -> DataFrame:
+    """Add the midpoint (lon, lat) of each window's bounds; no population weighting."""
+    return bounds.withColumns({"lon": (F.col("left") + F.col("right")) / 2,
+                               "lat": (F.col("bottom") + F.col("top")) / 2})
+
+
 def subdivide(windows: DataFrame, parts: int = 16) -> DataFrame:
     """Split each window into a sqrt(parts) x sqrt(parts) grid of sub-windows.
 
@@ -130,8 +154,8 @@ def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
     Columns: the tile key, block_row, block_col, valid_pixels, total (the sum
     of valid pixels, 0.0 when none).  Tiles inside a single block are reduced
     in place; tiles that straddle block edges are exploded to pixels first.
-    Copies of a tile give equal rows, which the caller drops by key; no pixel
-    array is shuffled on the way.
+    Copies of a tile inside one block give equal rows, which the caller drops
+    by key, so their pixel arrays are never shuffled.
     """
     stored = tiles.filter(F.col("pixel_values").isNotNull() & (F.col("width") > 0)
                           & (F.size("pixel_values") > 0))
@@ -151,7 +175,9 @@ def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
         *TILE_KEY, "block_row", "block_col",
         F.col("__acc.n").alias("valid_pixels"), F.col("__acc.s").alias("total"))
 
-    pixels = tile_pixels(straddling, None, keep=("band", "tile_row", "tile_col"))
+    # Copies of a straddling tile would meet in the same groups below, so
+    # they are dropped first; only these tiles' arrays are shuffled for it.
+    pixels = tile_pixels(straddling.dropDuplicates(TILE_KEY), None, keep=("band", "tile_row", "tile_col"))
     valid = is_valid(F.col("value"), F.col("g_nodata"))
     split = pixels.groupBy(
         *TILE_KEY, F.floor(F.col("px_row") / block).cast("int").alias("block_row"),

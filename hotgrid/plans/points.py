@@ -216,8 +216,8 @@ def cluster_hotspots(spark: SparkSession, base_dir: str, k: int = 15, n: int = 7
     hot = cluster.cluster_hotspots(pts, CLUSTER_FEATURES, "pop", k, n, seed)
     hot = hot.checkpoint()
     target = results_path or f"{run_folder(spark, 'cluster_hotspots')}/results"
-    hot.select(export.point_feature(F.col("lon"), F.col("lat"), MEASURES).alias("f")).select(
-        "f.*").write.mode("append").parquet(target)
+    export.write_features(hot.select(export.point_feature(F.col("lon"), F.col("lat"), MEASURES)
+                                     .alias("f")).select("f.*"), target)
     return hot
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.numbers import lenient_number
 from hotgrid.operators import export, grid, measures
+from hotgrid.operators.features import drop_empty
 from hotgrid.operators.joins import bounded_broadcast
 from hotgrid.session import run_folder
 from hotgrid.sources import points as pts_src
@@ -348,8 +349,7 @@ def block_points(spark: SparkSession, base_dir: str, pop_id: int = POP_RASTER,
     require_aligned(cat, [pop_id, old_id])
     g = rs.raster_header(cat, pop_id)
     wide = layer_block_sums(spark, base_dir, {"pop": pop_id, "old_females": old_id}, block)
-    kept = wide.filter((F.coalesce(F.col("pop"), F.lit(0.0)) > 0)
-                       | (F.coalesce(F.col("old_females"), F.lit(0.0)) > 0))
+    kept = drop_empty(wide, ["pop", "old_females"])
     w = F.least(F.lit(block), F.lit(g["width"]) - F.col("block_col") * block)
     h = F.least(F.lit(block), F.lit(g["height"]) - F.col("block_row") * block)
     lon = F.lit(g["origin_lon"]) + (F.col("block_col") * block + w / 2.0) * F.lit(g["pixel_width"])

@@ -53,11 +53,9 @@ def parsed_points(docs: DataFrame, measures=MEASURES) -> DataFrame:
 
 def flatten_points(docs: DataFrame, measures=MEASURES) -> DataFrame:
     """Every document as numeric doc_id, lon, lat and measures, NULLs read as 0."""
-    parsed = parsed_points(docs, measures)
-    return parsed.select(
-        "doc_id",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("lon", "lat", *measures)],
-    )
+    from hotgrid.operators.features import fill_missing
+
+    return fill_missing(parsed_points(docs, measures), 0.0, ["lon", "lat", *measures])
 
 
 def located_points(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
