@@ -25,10 +25,14 @@ def finite_or_null(c: Column) -> Column:
 
 
 def lenient_number(text: Column) -> Column:
-    """Read trimmed decimal or exponent text as a finite double, else NULL."""
-    digits = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
-    return finite_or_null(value)
+    """Read trimmed decimal or exponent text as a finite double, else NULL.
+
+    One regular expression both trims and validates; text that does not
+    match gives '' and the cast gives NULL.  Only an overflow such as
+    "1e999" can make the value infinite, and that is NULL as well.
+    """
+    value = F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def number_or_zero(text: Column) -> Column:

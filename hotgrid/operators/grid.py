@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.sources.raster import TILE_KEY, is_valid, tile_origin, tile_pixels
+from hotgrid.sources.raster import TILE_KEY, is_valid, tile_origin
 
 
 def ceil_div(a: Column, b: Column | int) -> Column:
@@ -148,43 +148,51 @@ def _tile_extent(block: int) -> tuple[Column, Column, Column, Column]:
             F.floor(col0 / block), F.floor(last_col / block))
 
 
+def _count_and_sum(values: Column, keep, nodata: Column) -> Column:
+    """(valid count, sum of valid values) over array elements for which ``keep(i)`` holds."""
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("s"))
+
+    def step(acc, x, i):
+        take = is_valid(x, nodata) if keep is None else keep(i) & is_valid(x, nodata)
+        return F.when(take, F.struct((acc["n"] + 1).alias("n"), (acc["s"] + x.cast("double")).alias("s"))
+                      ).otherwise(acc)
+
+    if keep is None:
+        return F.aggregate(values, zero, lambda acc, x: step(acc, x, None))
+    indexed = F.arrays_zip(values.alias("x"), F.sequence(F.lit(0), F.size(values) - 1).alias("i"))
+    return F.aggregate(indexed, zero, lambda acc, e: step(acc, e["x"], e["i"]))
+
+
 def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
-    """Partial block sums of tiles with grid: one row per tile row and block touched.
+    """Partial block sums of tiles with grid: one row per tile row and block it touches.
 
     Columns: the tile key, block_row, block_col, valid_pixels, total (the sum
-    of valid pixels, 0.0 when none).  Tiles inside a single block are reduced
-    in place; tiles that straddle block edges are exploded to pixels first.
-    Copies of a tile inside one block give equal rows, which the caller drops
-    by key, so their pixel arrays are never shuffled.
+    of valid pixels, 0.0 when none).  Every tile is reduced in place with
+    higher-order functions over its array, once per block it touches (a
+    tile inside one block needs a single pass), so pixels are never exploded
+    into rows and the tile table is scanned once.  Copies of a tile give
+    equal rows, which the caller drops by key: pixel arrays are never
+    shuffled.
     """
     stored = tiles.filter(F.col("pixel_values").isNotNull() & (F.col("width") > 0)
                           & (F.size("pixel_values") > 0))
     br0, br1, bc0, bc1 = _tile_extent(block)
-    inside = stored.filter((br0 == br1) & (bc0 == bc1))
-    straddling = stored.filter((br0 != br1) | (bc0 != bc1))
-
-    nodata = F.col("g_nodata")
-    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("s"))
-    acc = F.aggregate(
-        "pixel_values", zero,
-        lambda a, x: F.when(is_valid(x, nodata),
-                            F.struct((a["n"] + 1).alias("n"), (a["s"] + x.cast("double")).alias("s")))
-        .otherwise(a))
-    whole = inside.select(*TILE_KEY, br0.cast("int").alias("block_row"),
-                          bc0.cast("int").alias("block_col"), acc.alias("__acc")).select(
-        *TILE_KEY, "block_row", "block_col",
-        F.col("__acc.n").alias("valid_pixels"), F.col("__acc.s").alias("total"))
-
-    # Copies of a straddling tile would meet in the same groups below, so
-    # they are dropped first; only these tiles' arrays are shuffled for it.
-    pixels = tile_pixels(straddling.dropDuplicates(TILE_KEY), None, keep=("band", "tile_row", "tile_col"))
-    valid = is_valid(F.col("value"), F.col("g_nodata"))
-    split = pixels.groupBy(
-        *TILE_KEY, F.floor(F.col("px_row") / block).cast("int").alias("block_row"),
-        F.floor(F.col("px_col") / block).cast("int").alias("block_col")).agg(
-        F.count_if(valid).cast("bigint").alias("valid_pixels"),
-        F.coalesce(F.sum(F.when(valid, F.col("value").cast("double"))), F.lit(0.0)).alias("total"))
-    return whole.unionByName(split)
+    row0, col0 = tile_origin()
+    values, nodata, width = F.col("pixel_values"), F.col("g_nodata"), F.col("width")
+    one = F.array(F.struct(br0.alias("r"), bc0.alias("c"), _count_and_sum(values, None, nodata).alias("a")))
+    touched = F.flatten(F.transform(F.sequence(br0, br1), lambda r: F.transform(
+        F.sequence(bc0, bc1), lambda c: F.struct(r.alias("r"), c.alias("c")))))
+
+    def piece(b):
+        def inside(i):
+            return ((F.floor((row0 + F.floor(i / width)) / block) == b["r"])
+                    & (F.floor((col0 + F.pmod(i, width)) / block) == b["c"]))
+        return F.struct(b["r"].alias("r"), b["c"].alias("c"), _count_and_sum(values, inside, nodata).alias("a"))
+
+    pieces = F.when((br0 == br1) & (bc0 == bc1), one).otherwise(F.transform(touched, piece))
+    return stored.select(*TILE_KEY, F.explode(pieces).alias("p")).select(
+        *TILE_KEY, F.col("p.r").cast("int").alias("block_row"), F.col("p.c").cast("int").alias("block_col"),
+        F.col("p.a.n").alias("valid_pixels"), F.col("p.a.s").alias("total"))
 
 
 def block_sums(tiles: DataFrame, block: int = 128) -> DataFrame:

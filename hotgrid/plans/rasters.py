@@ -430,6 +430,10 @@ def point_raster_sample(spark: SparkSession, base_dir: str, raster_id: int = POP
         "tile_col": F.floor(F.col("px_col") / g["tile_width"]).cast("int")})
     tiles = rs.read_tiles(spark, base_dir).filter(F.col("raster_id") == raster_id).select(
         "tile_row", "tile_col", F.col("width").alias("t_width"), "pixel_values")
+    # Only tiles that hold a point move on: the needed tile keys (at most one
+    # per point) filter the tile scan first, broadcast when few enough.
+    needed = points.select("tile_row", "tile_col").filter(F.col("tile_row").isNotNull()).distinct()
+    tiles = tiles.join(bounded_broadcast(needed), ["tile_row", "tile_col"], "left_semi")
     joined = points.join(tiles, ["tile_row", "tile_col"], "left")
     r = F.col("px_row") - F.col("tile_row") * g["tile_height"]
     c = F.col("px_col") - F.col("tile_col") * g["tile_width"]
