@@ -84,7 +84,10 @@ def write_feature_collection(spark: SparkSession, features: DataFrame, feature_c
     under a new name first and then moved into place, so readers never see a
     half-written export.  Returns the number of features written.
     """
-    n = features.count()
+    # Counting stops early for a result that fits in one file.
+    n = features.limit(features_per_file + 1).count()
+    if n > features_per_file:
+        n = features.count()
     shards = max(1, math.ceil(n / features_per_file))
     if n == 0:
         text = spark.range(1).select(F.lit(EMPTY_COLLECTION).alias("value"))

@@ -70,8 +70,9 @@ def threshold_hotspots(spark: SparkSession, base_dir: str, fraction: float = 0.7
     The kept rows are written as one FeatureCollection of Point features with
     numeric (log) measures, under ``export_to`` or a new run folder.
     """
+    # Saved once: the export and the returned rows read the same result.
     hot = threshold_points(flatten_points(read_point_docs(spark, base_dir)), fraction).select(
-        "doc_id", "lon", "lat", *MEASURES)
+        "doc_id", "lon", "lat", *MEASURES).checkpoint()
     target = export_to or f"{run_folder(spark, 'threshold_hotspots')}/hotspots.geojson"
     feats = hot.withColumn("feature", export.point_feature(F.col("lon"), F.col("lat"), MEASURES))
     export.write_feature_collection(spark, feats, "feature", ["lon", "lat", *MEASURES, "doc_id"], target)
@@ -87,7 +88,7 @@ def hotspot_collection(hot: DataFrame) -> DataFrame:
 def hotspot_feature_collection(spark: SparkSession, base_dir: str, fraction: float = 0.75,
                                export_to: str | None = None) -> DataFrame:
     """The threshold hotspots as one GeoJSON FeatureCollection, also written as a file."""
-    hot = threshold_points(flatten_points(read_point_docs(spark, base_dir)), fraction)
+    hot = threshold_points(flatten_points(read_point_docs(spark, base_dir)), fraction).checkpoint()
     target = export_to or f"{run_folder(spark, 'hotspot_feature_collection')}/hotspots.geojson"
     feats = hot.withColumn("feature", export.point_feature(F.col("lon"), F.col("lat"), MEASURES))
     export.write_feature_collection(spark, feats, "feature", ["lon", "lat", *MEASURES], target)
