@@ -1,23 +1,31 @@
 """Keep the stored point collection current from the point topic.
 
 A Structured Streaming query reads the topic from the earliest offset; each
-micro-batch is handled in ``foreachBatch``:
-
-1. decode the records; undecodable ones go to a quarantine output;
-2. keep valid messages not applied by an earlier batch (by record key);
-3. recompute the collection from the initial documents and every message
-   applied so far with ``upsert_points``, so that a record arriving late
-   (an earlier ``kafka_ts`` than messages already applied) still lands in
-   its place in the order;
-4. append one change row (insert or update) per newly applied message and
-   write the new collection version.
-
-Outputs are committed per batch through ``BatchLog``; with the query's
-checkpoint this makes a restart neither lose nor re-apply messages.
+micro-batch is handled in ``foreachBatch``.  Messages must apply in order of
+(kafka_ts, partition, offset), but records can arrive up to ``hold`` later
+than newer ones.  So each batch:
+
+1. decodes its records; undecodable ones go to a quarantine output;
+2. drops messages already applied or held (copies carry the same
+   kafka_ts, so only applied messages of the batch's time range are read);
+3. holds messages newer than (latest kafka_ts seen - ``hold``) and applies
+   the rest onto the current collection with ``upsert_points``, continuing
+   the ordered fold;
+4. if a message turns up that is older than one already applied (later than
+   the hold allows), recomputes the collection from the initial documents
+   and every applied message instead, so the result stays exact;
+5. commits the new collection version, the applied messages, the held
+   messages and one change row (insert or update) per applied message
+   through ``BatchLog``.
+
+With the query checkpoint this makes a restart neither lose nor re-apply
+messages.  Reading the collection applies the held messages on the fly.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,58 +47,110 @@ STORE_SCHEMA = StructType([
     StructField("doc_id", StringType()), StructField("lon", DoubleType()), StructField("lat", DoubleType()),
     StructField("pop", StringType()), StructField("old_females", StringType()),
 ])
+MARK_SCHEMA = StructType([StructField("kafka_ts", TimestampType()), StructField("kafka_partition", IntegerType()),
+                          StructField("kafka_offset", LongType()), StructField("seen_ts", TimestampType())])
+KEY = ["kafka_partition", "kafka_offset"]
+ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
+
+
+def _version(log: BatchLog, name: str, schema: StructType, batch_id: int | None) -> DataFrame | None:
+    if batch_id is None:
+        return None
+    paths = [p for p in log.paths(name) if p.split("/batch=")[1].startswith(f"{batch_id}/")]
+    return log.spark.read.schema(schema).parquet(*paths)
 
 
-def upsert_batch(initial: DataFrame, log: BatchLog, tolerance_m: float):
+def upsert_batch(initial: DataFrame, log: BatchLog, tolerance_m: float, hold: dt.timedelta):
     """The ``foreachBatch`` function of the upsert stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
+        spark = batch.sparkSession
         decoded = tp.distinct_records(tp.decode_points(batch)).checkpoint()
         quarantine = decoded.filter(F.col("status") != "ok").select(
             *tp.RECORD_KEY, "kafka_ts", "value", F.col("status").alias("reason"))
-        applied = log.read("messages", MESSAGE_SCHEMA, up_to=batch_id - 1)
-        fresh = decoded.filter(F.col("status") == "ok").select(*MESSAGE_SCHEMA.fieldNames()).join(
-            applied.select("kafka_partition", "kafka_offset"), ["kafka_partition", "kafka_offset"],
-            "left_anti").checkpoint()
-        everything = applied.unionByName(fresh)
-        store, changes = upsert_points(initial, everything, tolerance_m)
-        new_changes = changes.join(fresh.select("kafka_partition", "kafka_offset"),
-                                   ["kafka_partition", "kafka_offset"], "left_semi")
+        ok = decoded.filter(F.col("status") == "ok").select(*MESSAGE_SCHEMA.fieldNames())
+
+        prev = log.last_batch()
+        store = _version(log, "store", STORE_SCHEMA, prev)
+        store = initial if store is None else store
+        held = _version(log, "pending", MESSAGE_SCHEMA, prev)
+        mark = _version(log, "mark", MARK_SCHEMA, prev)
+        last = mark.first() if mark is not None else None
+
+        # Copies carry the kafka_ts of the original, so only applied
+        # messages within this batch's time range can be copies.
+        span = ok.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
+        fresh = ok
+        if span[0] is not None:
+            applied = log.read("messages", MESSAGE_SCHEMA).filter(F.col("kafka_ts").between(span[0], span[1]))
+            fresh = fresh.join(applied.select(*KEY), KEY, "left_anti")
+        if held is not None:
+            fresh = fresh.join(held.select(*KEY), KEY, "left_anti")
+            candidates = held.unionByName(fresh)
+        else:
+            candidates = fresh
+        candidates = candidates.checkpoint()
+
+        seen = max([t for t in (span[1], last.seen_ts if last else None) if t is not None], default=None)
+        if seen is None:
+            ready, waiting = candidates.limit(0), candidates
+        else:
+            cut = F.lit(seen - hold).cast("timestamp")
+            ready, waiting = candidates.filter(F.col("kafka_ts") <= cut), candidates.filter(F.col("kafka_ts") > cut)
+        first_ready = ready.select(F.struct(*ORDER).alias("o")).agg(F.min("o")).first()[0]
+        newest_ready = ready.select(F.struct(*ORDER).alias("o")).agg(F.max("o")).first()[0]
+
+        applied_top = (last.kafka_ts, last.kafka_partition, last.kafka_offset) \
+            if last is not None and last.kafka_ts is not None else None
+        late = applied_top is not None and first_ready is not None and tuple(first_ready) <= applied_top
+        if late:
+            everything = log.read("messages", MESSAGE_SCHEMA).unionByName(ready)
+            new_store, changes = upsert_points(initial, everything, tolerance_m)
+        else:
+            new_store, changes = upsert_points(store, ready, tolerance_m)
+        new_changes = changes.join(ready.select(*KEY), KEY, "left_semi")
+        tops = [t for t in (applied_top, tuple(newest_ready) if newest_ready is not None else None) if t]
+        top = max(tops) if tops else (None, None, None)
+        mark_row = spark.createDataFrame([(*top, seen)], MARK_SCHEMA)
         log.write(batch_id, {
-            "messages": fresh,
+            "messages": ready.sortWithinPartitions("kafka_ts"),
+            "pending": waiting,
+            "mark": mark_row,
             "quarantine": quarantine,
             "changes": new_changes.select("kafka_partition", "kafka_offset", "kafka_ts", "op", "doc_id"),
-            "store": store.select(*STORE_SCHEMA.fieldNames()),
+            "store": new_store.select(*STORE_SCHEMA.fieldNames()),
         })
 
     return handle
 
 
 def upsert_stream(stream: DataFrame, initial: DataFrame, folder: str, tolerance_m: float = 0.01,
-                  available_now: bool = True) -> StreamingQuery:
+                  hold: dt.timedelta = dt.timedelta(days=1), available_now: bool = True) -> StreamingQuery:
     """Start the upsert query over a stream of point-topic records."""
     log = BatchLog(stream.sparkSession, f"{folder}/state")
-    writer = (stream.writeStream.foreachBatch(upsert_batch(initial, log, tolerance_m))
+    writer = (stream.writeStream.foreachBatch(upsert_batch(initial, log, tolerance_m, hold))
               .option("checkpointLocation", f"{folder}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_store(spark: SparkSession, folder: str, initial: DataFrame) -> DataFrame:
-    """The latest committed collection version (the initial documents before any batch)."""
+def current_store(spark: SparkSession, folder: str, initial: DataFrame, tolerance_m: float = 0.01) -> DataFrame:
+    """The collection after every message received so far, held ones included."""
     log = BatchLog(spark, f"{folder}/state")
     last = log.last_batch()
-    if last is None:
+    store = _version(log, "store", STORE_SCHEMA, last)
+    if store is None:
         return initial
-    paths = [p for p in log.paths("store") if p.split("/batch=")[1].startswith(f"{last}/")]
-    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
+    held = _version(log, "pending", MESSAGE_SCHEMA, last)
+    after, _ = upsert_points(store, held, tolerance_m)
+    return after
 
 
 def point_upsert_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
-                        tolerance_m: float = 0.01) -> DataFrame:
+                        tolerance_m: float = 0.01, files_per_batch: int | None = None) -> DataFrame:
     """Run the upsert stream over all landed point records and return the collection.
 
     Passing the ``folder`` of an earlier run resumes it from its checkpoint.
@@ -99,6 +159,6 @@ def point_upsert_stream(spark: SparkSession, base_dir: str, folder: str | None =
 
     folder = folder or run_folder(spark, "point_upsert_stream")
     initial = store_documents(spark, base_dir)
-    stream = tp.stream_records(spark, base_dir, tp.POINT_TOPIC)
+    stream = tp.stream_records(spark, base_dir, tp.POINT_TOPIC, files_per_batch=files_per_batch)
     upsert_stream(stream, initial, folder, tolerance_m).awaitTermination()
-    return current_store(spark, folder, initial)
+    return current_store(spark, folder, initial, tolerance_m)

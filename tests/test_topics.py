@@ -180,3 +180,18 @@ def test_meta_catalogue_match(spark, sf):
         row = got[(r["kafka_partition"], r["kafka_offset"])]
         assert list(row.matched_rasters) == want
         assert row.consistent == (int(o["window_count"]) == -(-w // int(o["blockxsize"])) * -(-h // int(o["blockysize"])))
+
+
+def test_upsert_stream_over_several_batches_with_late_records(spark, scratch):
+    folder = data_dir("sf0.01")
+    docs, _ = _merged(folder)
+    # Land the topic as four files cut by offset, so batches overlap in time
+    # and late records reach batches after newer ones were applied.
+    records = spark.read.parquet(f"{folder}/topic_records.parquet")
+    landed = f"{scratch}/landed"
+    (records.repartitionByRange(4, "kafka_offset").write.parquet(f"{landed}/topic_records.parquet"))
+    spark.read.parquet(f"{folder}/point_docs.parquet").write.parquet(f"{landed}/point_docs.parquet")
+    run = f"{scratch}/upsert-batches"
+    got = upsert_stream.point_upsert_stream(spark, landed, folder=run, files_per_batch=1).collect()
+    ok, why = same_rows(got, docs)
+    assert ok, why
