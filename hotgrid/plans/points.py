@@ -337,3 +337,23 @@ SELECT p.doc_id, b.hotspot_doc_id, b.distance_m FROM p LEFT JOIN
   (SELECT doc_id, arg_min(hotspot_doc_id, (distance_m, hotspot_doc_id)) AS hotspot_doc_id,
           MIN(distance_m) AS distance_m FROM d GROUP BY doc_id) b USING (doc_id)
 """
+
+POINT_GRID_CHECK_SQL = f"""
+WITH g AS (SELECT * FROM rasters WHERE raster_id = 101),
+p AS ({_LOCATED}),
+b AS (SELECT doc_id, lon, lat, CAST(FLOOR((lon - g.origin_lon) / (128 * g.pixel_width)) AS INTEGER) AS block_col,
+             CAST(FLOOR((lat - g.origin_lat) / (128 * g.pixel_height)) AS INTEGER) AS block_row,
+             g.origin_lon AS ox, g.origin_lat AS oy, g.pixel_width AS dx, g.pixel_height AS dy,
+             g.width AS w, g.height AS h FROM p, g)
+SELECT doc_id, block_row, block_col,
+       COALESCE(block_col >= 0 AND block_row >= 0 AND 128 * block_col < w AND 128 * block_row < h
+                AND lon = ox + (128 * block_col + LEAST(128, w - 128 * block_col) / 2.0) * dx
+                AND lat = oy + (128 * block_row + LEAST(128, h - 128 * block_row) / 2.0) * dy, FALSE) AS on_centre
+FROM b
+"""
+
+SPATIAL_LAYOUT_WRITE_SQL = f"""
+SELECT p.doc_id, p.lon, p.lat, CAST(FLOOR(p.lon) AS INTEGER) AS cell_x, CAST(FLOOR(p.lat) AS INTEGER) AS cell_y,
+       d.properties.pop AS pop, d.properties.old_females AS old_females
+FROM ({_LOCATED}) p JOIN point_docs d USING (doc_id)
+"""

@@ -663,3 +663,37 @@ SELECT doc_id, CAST(k.px_row AS INTEGER) AS px_row, CAST(k.px_col AS INTEGER) AS
 FROM k LEFT JOIN (SELECT * FROM px WHERE raster_id = 101) px
   ON px.px_row = k.px_row AND px.px_col = k.px_col
 """
+
+INGEST_RECONCILIATION_SQL = f"""
+WITH k AS ({RASTER_BLOCK_POINTS_SQL}),
+s AS (SELECT geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat, COUNT(*) AS store_docs,
+             MAX(CASE WHEN isfinite(TRY_CAST(regexp_extract(properties.pop,
+                   '^\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$', 1) AS DOUBLE))
+                 THEN TRY_CAST(regexp_extract(properties.pop,
+                   '^\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$', 1) AS DOUBLE) END) AS store_pop
+      FROM point_docs
+      WHERE len(geometry.coordinates) >= 2 AND geometry.coordinates[1] IS NOT NULL
+        AND geometry.coordinates[2] IS NOT NULL
+      GROUP BY 1, 2)
+SELECT COALESCE(k.lon, s.lon) AS lon, COALESCE(k.lat, s.lat) AS lat,
+       CASE WHEN k.lon IS NOT NULL AND s.lon IS NOT NULL THEN 'both'
+            WHEN k.lon IS NOT NULL THEN 'raster_only' ELSE 'store_only' END AS status,
+       COALESCE(s.store_docs, 0) AS store_docs, k.pop AS raster_pop, s.store_pop
+FROM k FULL OUTER JOIN s ON k.lon = s.lon AND k.lat = s.lat
+"""
+
+RASTER_CELLS_SQL = f"""
+WITH {_PIXELS},
+c AS (SELECT px.raster_id, CAST(px_row // 100 AS INTEGER) AS cell_row, CAST(px_col // 100 AS INTEGER) AS cell_col,
+             px_row, px_col, mv, r.width AS rw, r.height AS rh
+      FROM px JOIN rasters r USING (raster_id)),
+d AS (SELECT DISTINCT raster_id, cell_row, cell_col,
+             CAST(LEAST(100, rw - 100 * cell_col) AS INTEGER) AS width,
+             CAST(LEAST(100, rh - 100 * cell_row) AS INTEGER) AS height FROM c),
+g AS (SELECT d.*, unnest(generate_series(0, width * height - 1)) AS pos FROM d),
+v AS (SELECT raster_id, cell_row, cell_col, (px_row - 100 * cell_row) * CAST(LEAST(100, rw - 100 * cell_col) AS INTEGER)
+             + (px_col - 100 * cell_col) AS pos, mv FROM c)
+SELECT g.raster_id, g.cell_row, g.cell_col, g.width, g.height, list(v.mv ORDER BY g.pos) AS pixel_values
+FROM g LEFT JOIN v USING (raster_id, cell_row, cell_col, pos)
+GROUP BY g.raster_id, g.cell_row, g.cell_col, g.width, g.height
+"""

@@ -255,3 +255,44 @@ def test_retile_fills_gaps_with_null(spark):
     cell = grid.retile(px, 2).orderBy("cell_col").collect()
     assert [(c.cell_col, c.width, c.height, c.pixel_values) for c in cell] == [
         (0, 2, 2, [1.0, None, None, None]), (1, 1, 2, [None, 5.0])]
+
+
+def _blobs(spark):
+    rnd = random.Random(11)
+    rows = []
+    for b, (lon, lat, pop) in enumerate([(10.0, 50.0, 100.0), (60.0, 20.0, 5000.0), (-40.0, -10.0, 900.0)]):
+        for i in range(40):
+            rows.append((f"b{b}-{i:02d}", lon + rnd.uniform(-1, 1), lat + rnd.uniform(-1, 1),
+                         pop + rnd.uniform(-10, 10), pop / 10 + rnd.uniform(-1, 1)))
+    return spark.createDataFrame(rows, "doc_id string, lon double, lat double, pop double, old_females double")
+
+
+def test_cluster_hotspots_keep_the_most_populous_planted_cluster(spark):
+    from hotgrid.operators import cluster
+
+    hot = cluster.cluster_hotspots(_blobs(spark), ("lon", "lat", "pop", "old_females"), "pop", k=3, n=1, seed=1)
+    rows = hot.collect()
+    assert {r.doc_id[:2] for r in rows} == {"b1"} and len(rows) == 40
+    # Measures are scaled over the kept points only, so they span 0 to 1.
+    assert min(r.pop for r in rows) == 0.0 and max(r.pop for r in rows) == 1.0
+    with pytest.raises(ValueError):
+        cluster.cluster_hotspots(_blobs(spark), ("lon", "lat", "pop"), "pop", k=3, n=3)
+
+
+def test_every_point_gets_its_nearest_centre(spark):
+    from hotgrid.operators import cluster
+
+    feats = ["lon", "lat", "pop"]
+    model, data = cluster.fit_kmeans(_blobs(spark).select("doc_id", *feats), feats, k=3, seed=1)
+    centres = [list(c) for c in model.clusterCenters()]
+    for r in cluster.assign_clusters(data, model).collect():
+        d = [sum((r[f] - c[i]) ** 2 for i, f in enumerate(feats)) for c in centres]
+        assert r.cluster == d.index(min(d))
+
+
+def test_densest_cluster_flags_the_top_cluster(spark):
+    from hotgrid.operators import cluster
+
+    pts = _blobs(spark).select("doc_id", "lon", "lat", F.col("pop").alias("raster_val"))
+    flagged = cluster.densest_cluster(pts, "raster_val", k=3, n=1, seed=1).filter("in_top_cluster").collect()
+    assert {r.doc_id[:2] for r in flagged} == {"b1"}

@@ -42,6 +42,10 @@ CASES = {
     "block_subdivision": (rasters.block_subdivision, rasters.BLOCK_SUBDIVISION_SQL),
     "tile_validation": (rasters.tile_validation, rasters.TILE_VALIDATION_SQL),
     "point_raster_sample": (rasters.point_raster_sample, rasters.POINT_RASTER_SAMPLE_SQL),
+    "ingest_reconciliation": (rasters.ingest_reconciliation, rasters.INGEST_RECONCILIATION_SQL),
+    "raster_cells": (rasters.raster_cells, rasters.RASTER_CELLS_SQL),
+    "point_grid_check": (points.point_grid_check, points.POINT_GRID_CHECK_SQL),
+    "spatial_layout_write": (points.spatial_layout_write, points.SPATIAL_LAYOUT_WRITE_SQL),
 }
 
 
