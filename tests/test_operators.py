@@ -296,3 +296,15 @@ def test_densest_cluster_flags_the_top_cluster(spark):
     pts = _blobs(spark).select("doc_id", "lon", "lat", F.col("pop").alias("raster_val"))
     flagged = cluster.densest_cluster(pts, "raster_val", k=3, n=1, seed=1).filter("in_top_cluster").collect()
     assert {r.doc_id[:2] for r in flagged} == {"b1"}
+
+
+def test_metadata_messages_need_number_tokens(spark):
+    from hotgrid.sources import topics as tp
+
+    good = b'{"width": 92140, "height": 36852, "blockxsize": 128, "blockysize": 128, ' \
+           b'"bounds": [-180.0, -59.953125, 179.921875, 84.0], "window_count": 207360}'
+    rows = [(good,), (good.replace(b'"width": 92140', b'"width": "92140"'),),
+            (good.replace(b"-59.953125", b'"x"'),), (good.replace(b", 84.0]", b"]"),),
+            (b'{"width": 92140',), (None,), (b"\xff\xfe{}",)]
+    decoded = tp.decode_meta(spark.createDataFrame(rows, "value binary")).collect()
+    assert [(r.m_width, r.m_bounds) for r in decoded] == [(92140.0, [-180.0, -59.953125, 179.921875, 84.0])]
