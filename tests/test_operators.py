@@ -308,3 +308,12 @@ def test_metadata_messages_need_number_tokens(spark):
             (b'{"width": 92140',), (None,), (b"\xff\xfe{}",)]
     decoded = tp.decode_meta(spark.createDataFrame(rows, "value binary")).collect()
     assert [(r.m_width, r.m_bounds) for r in decoded] == [(92140.0, [-180.0, -59.953125, 179.921875, 84.0])]
+
+
+def test_upsert_without_any_nearby_places(spark):
+    docs = spark.createDataFrame([("d1", 10.0, 0.0, "1", "1")], DOCS)
+    msgs = spark.createDataFrame([(0, 1, _ts(1), 10.0, 0.0, "2", "2"), (0, 2, _ts(2), 20.0, 5.0, "3", None),
+                                  (0, 3, _ts(3), 20.0, 5.0, "4", "4")], MSGS)
+    after, log = upsert_points(docs, msgs, 0.01)
+    assert {r.kafka_offset: r.op for r in log.collect()} == {1: "update", 2: "insert", 3: "update"}
+    assert sorted(map(tuple, after.collect())) == [("d1", 10.0, 0.0, "2", "2"), ("new-0-2", 20.0, 5.0, "4", "4")]
