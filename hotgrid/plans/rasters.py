@@ -155,8 +155,12 @@ def tile_validation(spark: SparkSession, base_dir: str, quarantine: str | None =
 
 
 def value_profile(tiles: DataFrame, cat: DataFrame) -> DataFrame:
-    """Per raster: tile rows, distinct tiles, copies, unreadable tiles and pixel classes."""
-    counts = tiles.groupBy("raster_id").agg(F.count(F.lit(1)).alias("tile_rows"))
+    """Per raster: tile rows, distinct tiles, copies, unreadable tiles and pixel classes.
+
+    Each tile row is reduced to its pixel counts in place; the counts of one
+    tile key are merged (copies counted, their equal counts taken once) and
+    then summed per raster: one scan, and no pixel array is shuffled.
+    """
     nodata = F.col("g_nodata")
     zero = F.struct(*[F.lit(0).cast("bigint").alias(n) for n in
                       ("nodata", "nan", "neg", "zero", "pos")], F.lit(0.0).alias("s"))
@@ -173,18 +177,21 @@ def value_profile(tiles: DataFrame, cat: DataFrame) -> DataFrame:
             (a["pos"] + F.when(valid & (x > 0), 1).otherwise(0)).alias("pos"),
             (a["s"] + F.when(valid, x.cast("double")).otherwise(0.0)).alias("s"))
 
-    per_tile = rs.with_grid(tiles, cat).select(
+    per_row = tiles.join(grid_of_nodata(cat), "raster_id", "left").select(
         *rs.TILE_KEY, F.col("pixel_values").isNull().alias("is_null"),
         F.coalesce(F.size("pixel_values"), F.lit(0)).alias("n"),
         F.aggregate(F.coalesce(F.col("pixel_values"), F.array().cast("array<float>")), zero, step).alias("c"))
-    distinct = per_tile.dropDuplicates(rs.TILE_KEY)
-    agg = distinct.groupBy("raster_id").agg(
-        F.count(F.lit(1)).alias("tiles"), F.count_if("is_null").alias("null_tiles"),
+    per_tile = per_row.groupBy(*rs.TILE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.first("is_null").alias("is_null"),
+        F.first("n").alias("n"), F.first("c").alias("c"))
+    agg = per_tile.groupBy("raster_id").agg(
+        F.sum("copies").alias("tile_rows"), F.count(F.lit(1)).alias("tiles"),
+        F.count_if("is_null").alias("null_tiles"),
         F.sum("n").alias("pixels"), F.sum("c.nodata").alias("nodata_pixels"),
         F.sum("c.nan").alias("nan_pixels"), F.sum("c.neg").alias("negative_pixels"),
         F.sum("c.zero").alias("zero_pixels"), F.sum("c.pos").alias("positive_pixels"),
         F.sum("c.s").alias("valid_sum"))
-    out = cat.select("raster_id").join(counts, "raster_id", "left").join(agg, "raster_id", "left")
+    out = cat.select("raster_id").join(agg, "raster_id", "left")
     longs = ["tile_rows", "tiles", "null_tiles", "pixels", "nodata_pixels", "nan_pixels",
              "negative_pixels", "zero_pixels", "positive_pixels"]
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in longs})
@@ -196,6 +203,11 @@ def value_profile(tiles: DataFrame, cat: DataFrame) -> DataFrame:
                       "positive_pixels", "valid_sum")
 
 
+def grid_of_nodata(cat: DataFrame) -> DataFrame:
+    """raster_id and its nodata value as ``g_nodata``, broadcast after a size check."""
+    return bounded_broadcast(cat.select("raster_id", F.col("nodata").alias("g_nodata")))
+
+
 def raster_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of each raster's stored tiles and pixels (zeros for rasters without tiles)."""
     cat, tiles = _sources(spark, base_dir)
@@ -380,7 +392,9 @@ def raster_block_points(spark: SparkSession, base_dir: str, block: int = 128,
 def hotspot_blocks_from_tiles(spark: SparkSession, base_dir: str, fraction: float = 0.75,
                               block: int = 128) -> DataFrame:
     """Blocks high in both 2020 layers on a log scale, straight from the tiles."""
-    pts = block_points(spark, base_dir, block=block)
+    # One row per block, saved once: the maxima and the filter both read it
+    # instead of summing the tiles twice.
+    pts = block_points(spark, base_dir, block=block).checkpoint()
     filled = pts.fillna(0.0, subset=["pop", "old_females"])
     logged = measures.log_measures(filled, ["pop", "old_females"])
     return measures.above_fraction_of_max(logged, ["pop", "old_females"], fraction)

@@ -21,16 +21,22 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 
 def doc_history(events: DataFrame) -> DataFrame:
-    """Per document: number of changes, first and last time, last op, whether it exists."""
+    """Per document: number of changes, first and last time, last op, whether it exists.
+
+    One aggregation: the last event of any kind gives ``last_op``; the last
+    state-deciding event (an ordering of NULL leaves the others out of
+    ``max_by``) tells whether the document exists.
+    """
     kept = ch.known(ch.distinct_events(events))
+    deciding = F.when(ch.sets_state(), ch.event_order())
     hist = kept.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("cluster_time").alias("first_time"),
         F.max("cluster_time").alias("last_time"),
-        F.max_by("op", ch.event_order()).alias("last_op"))
-    present = ch.current_documents(kept).select("doc_id", F.lit(True).alias("present"))
-    out = hist.join(present, "doc_id", "left")
-    return out.select("doc_id", "events", "first_time", "last_time", "last_op",
-                      F.coalesce(F.col("present"), F.lit(False)).alias("present"))
+        F.max_by("op", ch.event_order()).alias("last_op"),
+        F.max_by(F.struct(F.col("op"), F.col("full_document")), deciding).alias("state"))
+    present = F.coalesce((F.col("state.op") != "delete") & F.col("state.full_document").isNotNull(),
+                         F.lit(False))
+    return hist.select("doc_id", "events", "first_time", "last_time", "last_op", present.alias("present"))
 
 
 def result_doc_history(spark: SparkSession, base_dir: str) -> DataFrame:
