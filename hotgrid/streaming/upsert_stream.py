@@ -99,8 +99,8 @@ def upsert_batch(initial: DataFrame, log: BatchLog, tolerance_m: float, hold: dt
         else:
             cut = F.lit(seen - hold).cast("timestamp")
             ready, waiting = candidates.filter(F.col("kafka_ts") <= cut), candidates.filter(F.col("kafka_ts") > cut)
-        first_ready = ready.select(F.struct(*ORDER).alias("o")).agg(F.min("o")).first()[0]
-        newest_ready = ready.select(F.struct(*ORDER).alias("o")).agg(F.max("o")).first()[0]
+        bounds = ready.select(F.struct(*ORDER).alias("o")).agg(F.min("o"), F.max("o")).first()
+        first_ready, newest_ready = bounds[0], bounds[1]
 
         applied_top = (last.kafka_ts, last.kafka_partition, last.kafka_offset) \
             if last is not None and last.kafka_ts is not None else None
@@ -145,6 +145,8 @@ def current_store(spark: SparkSession, folder: str, initial: DataFrame, toleranc
     if store is None:
         return initial
     held = _version(log, "pending", MESSAGE_SCHEMA, last)
+    if held.limit(1).count() == 0:
+        return store
     after, _ = upsert_points(store, held, tolerance_m)
     return after
 
