@@ -32,3 +32,24 @@ def position_within(df: DataFrame, key: str, order: Sequence[str], out: str = "s
     numbered = tagged.join(spans, [key, "__p"])
     return numbered.withColumn(out, (F.col("__before") + F.col("__m") - F.col("__m0") + 1).cast("int")).drop(
         "__p", "__m", "__n", "__m0", "__before")
+
+
+def carry_forward(df: DataFrame, key: str, seq: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` at or before each row, by ``seq`` within ``key``.
+
+    Equivalent to ``last(value, ignorenulls) OVER (PARTITION BY key ORDER BY
+    seq)``, without sending a large key to one task: rows are
+    range-partitioned on (key, seq), each task carries values forward over
+    its own slice, and a slice that starts without a value takes the last
+    value of the key in earlier tasks (one row per key and task).
+    """
+    workspace(df.sparkSession)
+    ranged = df.repartitionByRange(key, seq).withColumn("__p", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy(key, "__p").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumn("__local", F.last(value, ignorenulls=True).over(local))
+    tails = ranged.groupBy(key, "__p").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(seq)))
+                                           .alias("__tail"))
+    before = Window.partitionBy(key).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    tails = tails.withColumn("__carry", F.last("__tail", ignorenulls=True).over(before)).select(key, "__p", "__carry")
+    joined = within.join(tails, [key, "__p"])
+    return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry"))).drop("__p", "__local", "__carry")

@@ -317,3 +317,26 @@ def test_upsert_without_any_nearby_places(spark):
     after, log = upsert_points(docs, msgs, 0.01)
     assert {r.kafka_offset: r.op for r in log.collect()} == {1: "update", 2: "insert", 3: "update"}
     assert sorted(map(tuple, after.collect())) == [("d1", 10.0, 0.0, "2", "2"), ("new-0-2", 20.0, 5.0, "4", "4")]
+
+
+def test_carry_forward_equals_last_ignoring_nulls_with_a_hot_key(spark):
+    rnd = random.Random(2)
+    rows = [("hot", i, (f"v{i}" if rnd.random() < 0.05 else None)) for i in range(4000)]
+    rows += [(f"k{i % 30}", i, (f"w{i}" if rnd.random() < 0.3 else None)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, s long, v string")
+    got = sequence.carry_forward(df, "k", "s", "v", "c").select("k", "s", "c")
+    w = Window.partitionBy("k").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("c", F.last("v", ignorenulls=True).over(w)).select("k", "s", "c")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_place_runs_cut_at_place_changes(spark):
+    from hotgrid.operators.upsert import place_runs
+
+    places = [(0.0, 0.0), (0.0, 0.0), (1.0, 0.0), (1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
+    rows = [("c", 0, i, _ts(i), lon, lat, str(i), str(i)) for i, (lon, lat) in enumerate(places)]
+    msgs = spark.createDataFrame(rows, "label string, " + MSGS)
+    runs, run_of = place_runs(msgs)
+    assert sorted((r.kafka_offset, r.lon, r.pop) for r in runs.collect()) == [(0, 0.0, "1"), (2, 1.0, "3"), (4, 0.0, "6")]
+    assert sorted((r.kafka_offset, r.run_offset) for r in run_of.collect()) == [
+        (0, 0), (1, 0), (2, 2), (3, 2), (4, 4), (5, 4), (6, 4)]
