@@ -92,7 +92,8 @@ def layer_alignment_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def require_aligned(cat: DataFrame, ids) -> None:
     """Fail unless the given rasters share width, height, origin, pixel size and CRS."""
-    headers = [rs.raster_header(cat, i) for i in ids]
+    found = rs.raster_headers(cat, ids)
+    headers = [found[i] for i in ids]
     first = headers[0]
     for h in headers[1:]:
         diff = [c for c in ALIGNMENT_COLS if h[c] != first[c]]
@@ -247,8 +248,9 @@ def _window_tiles(cat: DataFrame, ids, rows: tuple[int, int], cols: tuple[int, i
     statistics on tile_row and tile_col skip tiles outside the window.
     """
     cond = None
+    headers = rs.raster_headers(cat, ids)
     for i in ids:
-        h = rs.raster_header(cat, i)
+        h = headers[i]
         term = ((F.col("raster_id") == i)
                 & F.col("tile_row").between(rows[0] // h["tile_height"], rows[1] // h["tile_height"])
                 & F.col("tile_col").between(cols[0] // h["tile_width"], cols[1] // h["tile_width"]))

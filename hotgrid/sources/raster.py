@@ -39,12 +39,24 @@ def spread_tiles(tiles: DataFrame) -> DataFrame:
     return spread(tiles)
 
 
+def raster_headers(catalogue: DataFrame, ids) -> dict[int, dict]:
+    """Catalogue rows of the given rasters as dicts, read in one small query."""
+    ids = list(ids)
+    rows = catalogue.filter(F.col("raster_id").isin(ids)).limit(2 * len(ids) + 1).collect()
+    found: dict[int, dict] = {}
+    for r in rows:
+        if r.raster_id in found:
+            raise KeyError(f"raster {r.raster_id} is in the catalogue more than once")
+        found[r.raster_id] = r.asDict()
+    missing = [i for i in ids if i not in found]
+    if missing:
+        raise KeyError(f"rasters {missing} are not in the catalogue")
+    return found
+
+
 def raster_header(catalogue: DataFrame, raster_id: int) -> dict:
     """The catalogue row of one raster as a dict (a raster header, a few fields)."""
-    rows = catalogue.filter(F.col("raster_id") == raster_id).limit(2).collect()
-    if len(rows) != 1:
-        raise KeyError(f"raster {raster_id} is not in the catalogue exactly once")
-    return rows[0].asDict()
+    return raster_headers(catalogue, [raster_id])[raster_id]
 
 
 def distinct_tiles(tiles: DataFrame) -> DataFrame:
