@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.functions.numbers import lenient_number
+from hotgrid.functions.numbers import lenient_number, log_scale
 from hotgrid.operators import export, grid, measures
 from hotgrid.operators.features import drop_empty
 from hotgrid.operators.joins import bounded_broadcast
@@ -351,6 +351,36 @@ def year_over_year_blocks(spark: SparkSession, base_dir: str, new_id: int = POP_
                        (F.col("pop_2020") - F.col("pop_2019")).alias("change"))
 
 
+def hotspot_block_trend(spark: SparkSession, base_dir: str, new_id: int = POP_RASTER,
+                        old_id: int = POP_2019_RASTER, fraction: float = 0.75, block: int = 128) -> DataFrame:
+    """Population hotspot blocks of two years of one grid: which appeared, stayed or faded.
+
+    Per year, a block is a hotspot when log10(sum + 1) is strictly above
+    ``fraction`` of that year's largest block value (a block without valid
+    pixels counts as 0).  One row per block that is a hotspot in either
+    year, at the clipped block centre, with both log values and a status:
+    'both', 'new' (only the newer year) or 'faded' (only the older one).
+    """
+    cat = rs.read_catalogue(spark, base_dir)
+    require_aligned(cat, [new_id, old_id])
+    g = rs.raster_header(cat, new_id)
+    wide = layer_block_sums(spark, base_dir, {"new": new_id, "old": old_id}, block)
+    logged = wide.select("block_row", "block_col",
+                         log_scale(F.coalesce(F.col("new"), F.lit(0.0))).alias("log_new"),
+                         log_scale(F.coalesce(F.col("old"), F.lit(0.0))).alias("log_old")).checkpoint()
+    top = logged.agg(F.struct(F.max("log_new").alias("new"), F.max("log_old").alias("old"))).scalar()
+    hot_new = F.coalesce(F.col("log_new") > F.lit(fraction) * top["new"], F.lit(False))
+    hot_old = F.coalesce(F.col("log_old") > F.lit(fraction) * top["old"], F.lit(False))
+    w = F.least(F.lit(block), F.lit(g["width"]) - F.col("block_col") * block)
+    h = F.least(F.lit(block), F.lit(g["height"]) - F.col("block_row") * block)
+    lon = F.lit(g["origin_lon"]) + (F.col("block_col") * block + w / 2.0) * F.lit(g["pixel_width"])
+    lat = F.lit(g["origin_lat"]) + (F.col("block_row") * block + h / 2.0) * F.lit(g["pixel_height"])
+    status = F.when(hot_new & hot_old, "both").when(hot_new, "new").otherwise("faded")
+    return logged.filter(hot_new | hot_old).select(
+        "block_row", "block_col", lon.alias("lon"), lat.alias("lat"),
+        F.col("log_new").alias("log_pop_new"), F.col("log_old").alias("log_pop_old"), status.alias("status"))
+
+
 def block_points(spark: SparkSession, base_dir: str, pop_id: int = POP_RASTER,
                  old_id: int = OLD_FEMALES_RASTER, block: int = 128) -> DataFrame:
     """One point per non-empty block of two aligned layers, at the clipped block centre.
@@ -713,3 +743,18 @@ SELECT g.raster_id, g.cell_row, g.cell_col, g.width, g.height, list(v.mv ORDER B
 FROM g LEFT JOIN v USING (raster_id, cell_row, cell_col, pos)
 GROUP BY g.raster_id, g.cell_row, g.cell_col, g.width, g.height
 """
+
+HOTSPOT_BLOCK_TREND_SQL = _BLOCK_LAYERS.format(a=101, b=103) + """,
+l AS (SELECT block_row, block_col,
+             CASE WHEN COALESCE(x, 0) + 1 > 0 THEN LOG10(COALESCE(x, 0) + 1) END AS n,
+             CASE WHEN COALESCE(y, 0) + 1 > 0 THEN LOG10(COALESCE(y, 0) + 1) END AS o FROM b),
+m AS (SELECT MAX(n) AS mn, MAX(o) AS mo FROM l),
+r AS (SELECT * FROM rasters WHERE raster_id = 101)
+SELECT block_row, block_col,
+       r.origin_lon + (128 * block_col + LEAST(128, r.width - 128 * block_col) / 2.0) * r.pixel_width AS lon,
+       r.origin_lat + (128 * block_row + LEAST(128, r.height - 128 * block_row) / 2.0) * r.pixel_height AS lat,
+       n AS log_pop_new, o AS log_pop_old,
+       CASE WHEN n > 0.75 * mn AND o > 0.75 * mo THEN 'both' WHEN n > 0.75 * mn THEN 'new' ELSE 'faded' END AS status
+FROM l, m, r
+WHERE COALESCE(n > 0.75 * mn, FALSE) OR COALESCE(o > 0.75 * mo, FALSE)
+"""

@@ -46,6 +46,7 @@ CASES = {
     "raster_cells": (rasters.raster_cells, rasters.RASTER_CELLS_SQL),
     "point_grid_check": (points.point_grid_check, points.POINT_GRID_CHECK_SQL),
     "spatial_layout_write": (points.spatial_layout_write, points.SPATIAL_LAYOUT_WRITE_SQL),
+    "hotspot_block_trend": (rasters.hotspot_block_trend, rasters.HOTSPOT_BLOCK_TREND_SQL),
 }
 
 
