@@ -340,3 +340,16 @@ def test_place_runs_cut_at_place_changes(spark):
     assert sorted((r.kafka_offset, r.lon, r.pop) for r in runs.collect()) == [(0, 0.0, "1"), (2, 1.0, "3"), (4, 0.0, "6")]
     assert sorted((r.kafka_offset, r.run_offset) for r in run_of.collect()) == [
         (0, 0), (1, 0), (2, 2), (3, 2), (4, 4), (5, 4), (6, 4)]
+
+
+def test_components_of_a_long_chain_and_separate_pairs(spark):
+    from hotgrid.operators.upsert import components, place_edges
+
+    step = 0.009 / 111_194.9  # 9 mm of latitude: each place within 1 cm of the next only
+    chain = [(0.0, i * step) for i in range(150)]
+    pairs = [(50.0, 10.0), (50.0, 10.0 + step), (-20.0, 5.0)]
+    places = spark.createDataFrame(chain + pairs, "lon double, lat double")
+    labels = components(places, place_edges(places, 0.01).checkpoint())
+    got = {(r.lon, r.lat): (r.label.lon, r.label.lat) for r in labels.collect()}
+    assert {got[p] for p in chain} == {(0.0, 0.0)}
+    assert got[(50.0, 10.0 + step)] == (50.0, 10.0) and got[(-20.0, 5.0)] == (-20.0, 5.0)
