@@ -301,6 +301,8 @@ def test_densest_cluster_flags_the_top_cluster(spark):
 def test_metadata_messages_need_number_tokens(spark):
     from hotgrid.sources import topics as tp
 
+    # Made up for the test: one good message, then quoted, non-numeric, short,
+    # truncated, empty and wrongly encoded variants.
     good = b'{"width": 92140, "height": 36852, "blockxsize": 128, "blockysize": 128, ' \
            b'"bounds": [-180.0, -59.953125, 179.921875, 84.0], "window_count": 207360}'
     rows = [(good,), (good.replace(b'"width": 92140', b'"width": "92140"'),),
@@ -353,3 +355,46 @@ def test_components_of_a_long_chain_and_separate_pairs(spark):
     got = {(r.lon, r.lat): (r.label.lon, r.label.lat) for r in labels.collect()}
     assert {got[p] for p in chain} == {(0.0, 0.0)}
     assert got[(50.0, 10.0 + step)] == (50.0, 10.0) and got[(-20.0, 5.0)] == (-20.0, 5.0)
+
+
+def test_box_from_layout_equals_box_on_the_table(spark, scratch):
+    rnd = random.Random(9)
+    rows = [(f"d{i}", rnd.uniform(170, 180), rnd.uniform(80, 84)) for i in range(300)]
+    rows += [("edge", 179.0, 83.0), ("corner", 180.0, 84.0)]
+    df = spark.createDataFrame(rows, "doc_id string, lon double, lat double")
+    spatial.write_spatial(df, f"{scratch}/layout", 1.0)
+    got = spatial.box_from_layout(spark, f"{scratch}/layout", (180, 84), (179, 83)).select("doc_id")
+    want = spatial.within_box(df, (180, 84), (179, 83)).select("doc_id")
+    assert sorted(r.doc_id for r in got.collect()) == sorted(r.doc_id for r in want.collect())
+    assert {"edge", "corner"} <= {r.doc_id for r in got.collect()}
+
+
+def test_read_geojson_files_and_write_features(spark, scratch):
+    from hotgrid.sources.features import parse_features, read_geojson
+
+    folder = f"{scratch}/landing"
+    import os
+    os.makedirs(folder)
+    good = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"raster_val": " 2.5 "},
+         "geometry": {"type": "Point", "coordinates": [10.0, 20.0, 5.0]}},
+        {"type": "Feature", "properties": {"raster_val": -1},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 1], [0, 0], [1, 0], [1, 1], [0, 1]]]}},
+        {"type": "Feature", "properties": {}, "geometry": None}]}
+    with open(f"{folder}/a.geojson", "w") as f:
+        json.dump(good, f, indent=2)
+    with open(f"{folder}/b.geojson", "w") as f:
+        # Made up for the test: a file cut short.
+        f.write('{"type": "FeatureCollection", "features": [')
+    with open(f"{folder}/c.geojson", "w") as f:
+        json.dump({"type": "FeatureCollection", "features": []}, f)
+    files, feats = read_geojson(spark, folder)
+    reasons = {r.path.rsplit("/", 1)[1]: r.reason for r in files.collect()}
+    assert reasons == {"a.geojson": None, "b.geojson": "bad_json", "c.geojson": None}
+    parsed = parse_features(feats, "feature").orderBy("feature_index").collect()
+    assert [(r.geometry_type, r.lon, r.lat, r.raster_val) for r in parsed] == [
+        ("Point", 10.0, 20.0, 2.5), ("Polygon", 0.5, 0.5, -1.0), (None, None, None, None)]
+    out = parse_features(feats, "feature").select("path", "feature_index", "raster_val")
+    export.write_features(out, f"{scratch}/features")
+    export.write_features(out, f"{scratch}/features")
+    assert spark.read.parquet(f"{scratch}/features").count() == 2 * out.count()
