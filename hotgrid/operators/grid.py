@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.sources.raster import TILE_KEY, is_valid, tile_origin
+from hotgrid.sources.raster import TILE_KEY, grid_of, is_valid, tile_origin
 
 
 def ceil_div(a: Column, b: Column | int) -> Column:
@@ -89,8 +89,6 @@ def window_bounds(windows: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``windows`` has raster_id, col_off, row_off, width and height; the
     catalogue side has one row per raster and is broadcast after a size check.
     """
-    from hotgrid.sources.raster import grid_of
-
     g = windows.join(grid_of(catalogue), "raster_id")
     left = F.col("g_origin_lon") + F.col("col_off") * F.col("g_pixel_width")
     top = F.col("g_origin_lat") + F.col("row_off") * F.col("g_pixel_height")

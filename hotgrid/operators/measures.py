@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.numbers import log_scale, round_half_up
@@ -93,7 +93,5 @@ def top_n(df: DataFrame, n: int, order: Sequence, rank_col: str = "rank") -> Dat
     ``orderBy(...).limit(n)`` plans as a top-k (TakeOrderedAndProject): each
     partition keeps only its best n rows, so no full sort is shuffled.
     """
-    from pyspark.sql import Window
-
     best = df.orderBy(*order).limit(n)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

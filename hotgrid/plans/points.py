@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hotgrid.operators import cluster, export, measures, spatial
 from hotgrid.functions.numbers import log_scale
 from hotgrid.session import run_folder
-from hotgrid.sources.points import (MEASURES, flatten_points, located_points, measure_text,
+from hotgrid.sources.points import (MEASURES, flatten_points, has_location, located_points, measure_text,
                                     parsed_points, read_point_docs)
 from hotgrid.sources.raster import raster_header, read_catalogue
 
@@ -150,8 +150,6 @@ def spatial_layout_write(spark: SparkSession, base_dir: str, cell_deg: float = 1
     located = located_points(docs, extra=(measure_text("pop").alias("pop"),
                                           measure_text("old_females").alias("old_females")))
     spatial.write_spatial(located, f"{folder}/points", cell_deg)
-    from hotgrid.sources.points import has_location
-
     docs.filter(~has_location()).select("doc_id").write.mode("errorifexists").parquet(
         f"{folder}/unlocated")
     back = spark.read.parquet(f"{folder}/points")
