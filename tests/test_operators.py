@@ -398,3 +398,18 @@ def test_read_geojson_files_and_write_features(spark, scratch):
     export.write_features(out, f"{scratch}/features")
     export.write_features(out, f"{scratch}/features")
     assert spark.read.parquet(f"{scratch}/features").count() == 2 * out.count()
+
+
+def test_hotspot_export_file_holds_the_returned_collection(spark, scratch):
+    from hotgrid.plans import points
+    from tests.conftest import data_dir
+
+    target = f"{scratch}/hotspots.geojson"
+    row = points.hotspot_feature_collection(spark, data_dir("sf0.01"), export_to=target).first()
+    doc = json.loads("".join(r.value for r in spark.read.text(target).collect()))
+    assert doc["type"] == row.type == "FeatureCollection"
+    returned = [(f.geometry.coordinates, f.properties.pop, f.properties.old_females) for f in row.features]
+    written = [(f["geometry"]["coordinates"], f["properties"]["pop"], f["properties"]["old_females"])
+               for f in doc["features"]]
+    assert sorted(map(repr, written)) == sorted(map(repr, returned)) and len(written) == len(returned) > 0
+    assert all(set(f) == {"type", "properties", "geometry"} for f in doc["features"])
