@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.operators.joins import bounded_broadcast
 from hotgrid.session import read_table, workspace
 
 # Digests counted by each task, and digests treated as frequent overall.
@@ -61,6 +62,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                           F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep the row with the largest id of each group of identical texts; all columns stay.
+
+    Texts are shuffled only if more rows go than may be broadcast, or if a row
+    that stays is repeated with the same id and text.
+    """
+    decided = exact_duplicates(docs, id_col, text_col).select(id_col, "kept", "text_sha256").groupBy(id_col, "text_sha256").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("rows")).checkpoint()
+    gone = decided.where("not kept").select(F.col(id_col).alias("gone_id"), F.col("text_sha256").alias("gone_sha"))
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    left = docs.join(bounded_broadcast(gone), F.col(id_col).eqNullSafe(F.col("gone_id")) & (digest == F.col("gone_sha")), "left_anti")
+    repeated = decided.where("kept and rows > 1").limit(1).count()
+    return left.dropDuplicates([id_col, text_col]) if repeated else left
+
+
 def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Exact duplicates among all documents."""
     return exact_duplicates(read_table(spark, tables, "documents"))

@@ -221,6 +221,12 @@ def _all_partners(shared: DataFrame) -> DataFrame:
     return shared.join(other, "gram").where((F.col("id") < F.col("b")) & fits).select(F.col("id").alias("a"), "b")
 
 
+def drop_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep the text with the smallest id of each component of similar texts; all columns stay."""
+    gone = similar_texts(docs, id_col, text_col).where(F.col("component_id") != F.col(id_col)).select(id_col)
+    return docs.join(bounded_broadcast(gone), id_col, "left_anti")
+
+
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return similar_texts(read_table(spark, tables, "documents"))
