@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotgrid.llm.batches import map_texts, text_slices
@@ -34,6 +34,8 @@ from hotgrid.session import read_table, workspace
 MIN_SHARE = 75
 # Shingles ordered last, and counters kept by each task that looks for them.
 FREQUENT = 20_000
+# 64-bit words of a set's bitmap, in which every shingle sets one bit.
+BITMAP = 16
 # Shingles compared at a time between two checks of the bound.
 STRIDE = 256
 
@@ -73,8 +75,27 @@ def in_order(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate([grams[~last], grams[last]])
 
 
+def bitmap(grams: np.ndarray) -> list[int]:
+    """The bits that a set's shingles set, as signed 64-bit words."""
+    bits = np.zeros(64 * BITMAP, bool)
+    bits[(grams >> np.uint64(40)) % np.uint64(64 * BITMAP)] = True
+    return np.packbits(bits).view(np.int64).tolist()
+
+
+def _may_link(n_a: Column, bits_a: Column, n_b: Column, bits_b: Column) -> Column:
+    """Whether sizes and bitmaps allow a link: every bit of one set alone is a shingle that isn't shared."""
+    def alone(x, y):
+        return sum(F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(BITMAP))
+
+    return (_need(n_a, n_b) <= n_a - alone(bits_a, bits_b)) & (_need(n_a, n_b) <= n_b - alone(bits_b, bits_a))
+
+
+def _need(n_a: Column, n_b: Column) -> Column:
+    return F.ceil(MIN_SHARE * (n_a + n_b) / (100 + MIN_SHARE))
+
+
 def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """Per text: its set's size and key, and the first quarter of its set.
+    """Per text: its set's size and bitmap, and the first quarter of its set.
 
     A set that a task has met before refers to the earlier id instead.
     """
@@ -82,7 +103,7 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: s
         met: dict[bytes, object] = {}
 
         def sets(ids, texts):
-            sizes, same, firsts = [], [], []
+            sizes, same, firsts, bits = [], [], [], []
             for key, grams in zip(ids.to_pylist(), shingles_of(texts)):
                 grams = in_order(grams, frequent)
                 n = len(grams)
@@ -90,15 +111,16 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: s
                 sizes.append(n)
                 same.append(first)
                 own = n and first == key and key is not None
+                bits.append(bitmap(grams) if own else None)
                 firsts.append(grams[:n - -(-MIN_SHARE * n // 100) + 1].view(np.int64) if own else None)
             return {"id": ids, "n": pa.array(sizes, pa.int64()), "same": pa.array(same, ids.type),
-                    "first": pa.array(firsts, pa.list_(pa.int64()))}
+                    "bits": pa.array(bits, pa.list_(pa.int64())), "first": pa.array(firsts, pa.list_(pa.int64()))}
 
         return sets
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text",
-                     f"n long, same {kind}, first array<bigint>", make)
+                     f"n long, same {kind}, bits array<bigint>, first array<bigint>", make)
 
 
 def linked_partners(probe: np.ndarray, partners: list[np.ndarray]) -> Iterator[int]:
@@ -129,20 +151,21 @@ def linked_partners(probe: np.ndarray, partners: list[np.ndarray]) -> Iterator[i
 
 
 def _possible(pairs: DataFrame, held: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sizes and shared first shingles allow a link.
+    """Pairs (a, b) whose sizes, bitmaps and shared first shingles allow a link.
 
     Of two linked sets, the k-th common shingle has at most k-1 common ones
     and the set's few unshared ones before it, which bounds from below how
     many common ones both first quarters hold.
     """
-    def side(name):
-        return held.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("grams").alias(f"grams_{name}"))
+    def side(name, *columns):
+        return held.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
     n_a, n_b = F.col("n_a"), F.col("n_b")
-    need = F.ceil(MIN_SHARE * (n_a + n_b) / (100 + MIN_SHARE))
-    least = need + 1 - F.ceil(MIN_SHARE * F.greatest(n_a, n_b) / 100)
-    return both.where((need <= F.least(n_a, n_b)) & (F.size(F.array_intersect("grams_a", "grams_b")) >= least)).select("a", "b")
+    near = (pairs.join(side("a", "n", "bits"), "a").join(side("b", "n", "bits"), "b")
+            .where(_may_link(n_a, F.col("bits_a"), n_b, F.col("bits_b"))).select("a", "b", "n_a", "n_b"))
+    least = _need(n_a, n_b) + 1 - F.ceil(MIN_SHARE * F.greatest(n_a, n_b) / 100)
+    return (near.join(side("a", "grams"), "a").join(side("b", "grams"), "b")
+            .where(F.size(F.array_intersect("grams_a", "grams_b")) >= least).select("a", "b"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, held: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -191,7 +214,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     gram = Window.partitionBy("gram")
     shared = (sets.select("id", "n", F.explode("first").alias("gram")).withColumn("sets", F.count("*").over(gram))
               .where("sets > 1").drop("sets").checkpoint())
-    held = shared.groupBy("id", "n").agg(F.collect_list("gram").alias("grams")).checkpoint()
+    held = (shared.groupBy("id", "n").agg(F.collect_list("gram").alias("grams"))
+            .join(sets.where("bits is not null").select("id", "bits").dropDuplicates(["id"]), "id").checkpoint())
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
     first = shared.select(F.min("id").over(gram).alias("a"), F.col("id").alias("b"))
@@ -201,24 +225,26 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         labelled = shared.join(labels.withColumnRenamed("u", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
         open_grams = (labelled.withColumn("low", F.min("label").over(gram)).withColumn("high", F.max("label").over(gram))
                       .where("low <> high").drop("low", "high"))
-        links = links.unionByName(_links(partner(open_grams).distinct(), texts, held, frequent))
+        links = links.unionByName(_links(partner(open_grams, held).distinct(), texts, held, frequent))
     labels = smallest_linked(links)
     return (sets.join(labels.withColumnRenamed("u", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id")))
 
 
-def _some_partner(shared: DataFrame) -> DataFrame:
+def _some_partner(shared: DataFrame, held: DataFrame) -> DataFrame:
     """Pair every set with one partner per shingle, another one for each shingle."""
     chosen = F.min(F.struct(F.xxhash64("gram", "id"), F.col("id").alias("a"), F.col("label").alias("other"))).over(Window.partitionBy("gram"))
     return (shared.withColumn("chosen", chosen).where("chosen.other <> label")
             .select(F.least("chosen.a", "id").alias("a"), F.greatest("chosen.a", "id").alias("b")))
 
 
-def _all_partners(shared: DataFrame) -> DataFrame:
-    """All pairs of sets that share a shingle, are in different components and have fitting sizes."""
-    other = shared.select("gram", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("other"))
-    fits = (100 * F.least("n", "n_b") >= MIN_SHARE * F.greatest("n", "n_b")) & (F.col("label") != F.col("other"))
-    return shared.join(other, "gram").where((F.col("id") < F.col("b")) & fits).select(F.col("id").alias("a"), "b")
+def _all_partners(shared: DataFrame, held: DataFrame) -> DataFrame:
+    """All pairs of sets that share a shingle, are in different components and may link."""
+    one = shared.select("gram", "id", "label").join(held.select("id", "n", "bits"), "id")
+    other = one.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "label", "n", "bits")])
+    fits = _may_link(F.col("n"), F.col("bits"), F.col("n_b"), F.col("bits_b"))
+    return (one.join(other, (one.gram == other.gram) & (F.col("id") < F.col("id_b")) & (F.col("label") != F.col("label_b")) & fits)
+            .select(F.col("id").alias("a"), F.col("id_b").alias("b")))
 
 
 def drop_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
