@@ -75,8 +75,10 @@ def in_order(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate([grams[~last], grams[last]])
 
 
-def bitmap(grams: np.ndarray) -> list[int]:
-    """The bits that a set's shingles set, as signed 64-bit words."""
+def bitmap(grams: np.ndarray) -> list[int] | None:
+    """The bits that a set's shingles set, as signed 64-bit words; none if they would fill most bits."""
+    if len(grams) > 48 * BITMAP:
+        return None
     bits = np.zeros(64 * BITMAP, bool)
     bits[(grams >> np.uint64(40)) % np.uint64(64 * BITMAP)] = True
     return np.packbits(bits).view(np.int64).tolist()
@@ -85,9 +87,10 @@ def bitmap(grams: np.ndarray) -> list[int]:
 def _may_link(n_a: Column, bits_a: Column, n_b: Column, bits_b: Column) -> Column:
     """Whether sizes and bitmaps allow a link: every bit of one set alone is a shingle that isn't shared."""
     def alone(x, y):
-        return sum(F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(BITMAP))
+        return F.coalesce(sum(F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(BITMAP)), F.lit(0))
 
-    return (_need(n_a, n_b) <= n_a - alone(bits_a, bits_b)) & (_need(n_a, n_b) <= n_b - alone(bits_b, bits_a))
+    need = _need(n_a, n_b)
+    return (need <= F.least(n_a, n_b)) & (need <= n_a - alone(bits_a, bits_b)) & (need <= n_b - alone(bits_b, bits_a))
 
 
 def _need(n_a: Column, n_b: Column) -> Column:
@@ -215,7 +218,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = (sets.select("id", "n", F.explode("first").alias("gram")).withColumn("sets", F.count("*").over(gram))
               .where("sets > 1").drop("sets").checkpoint())
     held = (shared.groupBy("id", "n").agg(F.collect_list("gram").alias("grams"))
-            .join(sets.where("bits is not null").select("id", "bits").dropDuplicates(["id"]), "id").checkpoint())
+            .join(sets.where("first is not null").select("id", "bits").dropDuplicates(["id"]), "id").checkpoint())
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
     first = shared.select(F.min("id").over(gram).alias("a"), F.col("id").alias("b"))
