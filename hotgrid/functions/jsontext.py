@@ -11,14 +11,35 @@ from hotgrid.functions.numbers import JSON_NUMBER
 CORRUPT = "_corrupt_record"
 
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def one_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value, with nothing after it.
+
+    Spark's reader stops at the end of the first value.  Inside an array a
+    second value adds an element, and inside an object any other trailing text
+    breaks the object.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {CORRUPT} string",
+                          {**STRICT, "columnNameOfCorruptRecord": CORRUPT})
+    return F.coalesce((F.size(alone) == 1) & wrapped[CORRUPT].isNull(), F.lit(False))
+
+
 def parse_object(text: Column, schema: StructType) -> Column:
-    """``from_json`` that also reports text that is not one JSON object.
+    """``from_json`` that also reports text that is not exactly one JSON object.
 
     The result struct carries ``_corrupt_record``; it holds the input when the
-    text is not a JSON object.  An empty or blank text gives a NULL struct.
+    text is not a JSON object.  Nested objects are read as text first, so a
+    field of an unexpected type is empty and doesn't reject the whole text.
     """
-    full = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    return F.from_json(text, full, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    flat = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    top = F.from_json(text, flat, STRICT)
+    fields = [(F.from_json(top[f.name], f.dataType, STRICT) if isinstance(f.dataType, StructType) else top[f.name]).alias(f.name)
+              for f in schema.fields]
+    fine = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & one_value(text)
+    return F.struct(*fields, F.when(~F.coalesce(fine, F.lit(False)), F.coalesce(text, F.lit(""))).alias(CORRUPT))
 
 
 def is_object(parsed: Column) -> Column:

@@ -43,8 +43,7 @@ def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int = 15, seed: int = 1
     """Fit k-means (k-means|| start, 20 iterations) on ``columns``.
 
     Returns the model and the assembled input in its stable layout.  With fewer
-    distinct points than ``k`` the model gets one centre per distinct point
-    (at least two, which MLlib requires).
+    distinct points than ``k`` the model has fewer centres.
     """
     spark = df.sparkSession
     workspace(spark)
@@ -52,8 +51,7 @@ def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int = 15, seed: int = 1
     # The fit scans its input once per iteration: the input is computed once
     # and saved to the checkpoint folder, so every pass reads plain rows.
     data = assemble(stable_layout(df, key, parts), columns).checkpoint()
-    distinct = data.select(*columns).distinct().limit(k).count()
-    model = KMeans(k=max(2, min(k, distinct)), seed=seed, featuresCol="features",
+    model = KMeans(k=k, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(data)
     return model, data
 
@@ -78,7 +76,7 @@ def top_clusters(centres: DataFrame, by: str, n: int, k: int) -> DataFrame:
     ``n`` must be below the requested ``k``.
     """
     if n >= k:
-        raise ValueError(f"n ({n}) must be smaller than k ({k}), the number of clusters")
+        raise ValueError(f"cannot single out {n} of {k} clusters: choose fewer")
     return centres.orderBy(F.col(by).desc(), F.col("cluster")).limit(n).select("cluster")
 
 
@@ -97,8 +95,6 @@ def cluster_hotspots(points: DataFrame, features: Sequence[str] = ("lon", "lat",
     min-max scaled over the kept points only and rounded to ``digits``.
     Columns: doc_id, lon, lat, the measures and ``cluster``.
     """
-    if n >= k:
-        raise ValueError(f"n ({n}) must be smaller than k ({k}), the number of clusters")
     measures = [c for c in features if c not in ("lon", "lat")]
     model, data = fit_kmeans(points.select("doc_id", *features), features, k, seed)
     centres = cluster_centres(model, features)
@@ -115,8 +111,6 @@ def densest_cluster(points: DataFrame, measure: str, k: int = 10, n: int = 1,
     Clusters on (lon, lat, measure); the flag marks clusters with the highest
     mean ``measure``.
     """
-    if n >= k:
-        raise ValueError(f"n ({n}) must be smaller than k ({k}), the number of clusters")
     features = ["lon", "lat", measure]
     model, data = fit_kmeans(points.select("doc_id", *features), features, k, seed)
     centres = cluster_centres(model, features)

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from hotgrid.session import read_table, table_path
+from hotgrid.session import read_table, stream_table
 
 KNOWN_OPS = ("insert", "update", "replace", "delete")
 
 RESULT_SCHEMA = StructType([
     StructField("_id", StringType()), StructField("type", StringType()),
-    StructField("properties", StructType([StructField("pop", DoubleType()),
-                                          StructField("old_females", DoubleType())])),
+    StructField("properties", StructType([StructField("pop", StringType()),
+                                          StructField("old_females", StringType())])),
     StructField("geometry", StructType([StructField("type", StringType()),
                                         StructField("coordinates", ArrayType(DoubleType()))])),
 ])
@@ -33,10 +33,7 @@ def read_changes(spark: SparkSession, base_dir: str, name: str = "result_changes
 
 def stream_changes(spark: SparkSession, base_dir: str, name: str = "result_changes") -> DataFrame:
     """The landed change feed as a stream from its first event."""
-    path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    folder, _, fname = path.rpartition("/")
-    return spark.readStream.schema(schema).option("pathGlobFilter", fname).parquet(folder)
+    return stream_table(spark, base_dir, name)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -82,5 +79,5 @@ def parse_results(docs: DataFrame) -> DataFrame:
     parsed = docs.withColumn("__j", j).filter(F.col("__j").isNotNull() & F.col("__j._corrupt_record").isNull())
     return parsed.select("doc_id", F.get(F.col("__j.geometry.coordinates"), 0).alias("lon"),
                          F.get(F.col("__j.geometry.coordinates"), 1).alias("lat"),
-                         F.col("__j.properties.pop").alias("pop"),
-                         F.col("__j.properties.old_females").alias("old_females"))
+                         F.col("__j.properties.pop").try_cast("double").alias("pop"),
+                         F.col("__j.properties.old_females").try_cast("double").alias("old_females"))
