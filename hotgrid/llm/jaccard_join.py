@@ -97,6 +97,11 @@ def _need(n_a: Column, n_b: Column) -> Column:
     return F.ceil(MIN_SHARE * (n_a + n_b) / (100 + MIN_SHARE))
 
 
+def _reaches(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
+    """Whether two sets that share the shingle at these positions can link, by what lies before and after it."""
+    return F.least(at_a, at_b) + 1 + F.least(n_a - at_a - 1, n_b - at_b - 1) >= _need(n_a, n_b)
+
+
 def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: str) -> DataFrame:
     """Per text: its set's size and bitmap, and the first quarter of its set.
 
@@ -215,14 +220,15 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = shingle_sets(docs, frequent, id_col, text_col).checkpoint()
     gram = Window.partitionBy("gram")
-    shared = (sets.select("id", "n", F.explode("first").alias("gram")).withColumn("sets", F.count("*").over(gram))
+    shared = (sets.select("id", "n", F.posexplode("first").alias("at", "gram")).withColumn("sets", F.count("*").over(gram))
               .where("sets > 1").drop("sets").checkpoint())
     held = (shared.groupBy("id", "n").agg(F.collect_list("gram").alias("grams"))
             .join(sets.where("first is not null").select("id", "bits").dropDuplicates(["id"]), "id").checkpoint())
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
-    first = shared.select(F.min("id").over(gram).alias("a"), F.col("id").alias("b"))
-    links = links.unionByName(_links(first.where("a <> b").distinct(), texts, held, frequent))
+    first = shared.withColumn("a", F.min(F.struct("id", "n", "at")).over(gram)).where(
+        (F.col("a.id") != F.col("id")) & _reaches(F.col("a.n"), F.col("a.at"), F.col("n"), F.col("at")))
+    links = links.unionByName(_links(first.select("a.id", F.col("id").alias("b")).toDF("a", "b").distinct(), texts, held, frequent))
     for partner in (_some_partner, _all_partners):
         labels = smallest_linked(links)
         labelled = shared.join(labels.withColumnRenamed("u", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
@@ -236,16 +242,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def _some_partner(shared: DataFrame, held: DataFrame) -> DataFrame:
     """Pair every set with one partner per shingle, another one for each shingle."""
-    chosen = F.min(F.struct(F.xxhash64("gram", "id"), F.col("id").alias("a"), F.col("label").alias("other"))).over(Window.partitionBy("gram"))
+    chosen = F.min(F.struct(F.xxhash64("gram", "id"), F.col("id").alias("a"), F.col("label").alias("other"), "n", "at")).over(
+        Window.partitionBy("gram"))
     return (shared.withColumn("chosen", chosen).where("chosen.other <> label")
+            .where(_reaches(F.col("chosen.n"), F.col("chosen.at"), F.col("n"), F.col("at")))
             .select(F.least("chosen.a", "id").alias("a"), F.greatest("chosen.a", "id").alias("b")))
 
 
 def _all_partners(shared: DataFrame, held: DataFrame) -> DataFrame:
     """All pairs of sets that share a shingle, are in different components and may link."""
-    one = shared.select("gram", "id", "label").join(held.select("id", "n", "bits"), "id")
-    other = one.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "label", "n", "bits")])
-    fits = _may_link(F.col("n"), F.col("bits"), F.col("n_b"), F.col("bits_b"))
+    one = shared.select("gram", "at", "id", "label").join(held.select("id", "n", "bits"), "id")
+    other = one.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("at", "id", "label", "n", "bits")])
+    fits = _reaches(F.col("n"), F.col("at"), F.col("n_b"), F.col("at_b")) & _may_link(F.col("n"), F.col("bits"), F.col("n_b"), F.col("bits_b"))
     return (one.join(other, (one.gram == other.gram) & (F.col("id") < F.col("id_b")) & (F.col("label") != F.col("label_b")) & fits)
             .select(F.col("id").alias("a"), F.col("id_b").alias("b")))
 
