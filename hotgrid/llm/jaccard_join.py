@@ -171,9 +171,8 @@ def _possible(pairs: DataFrame, held: DataFrame) -> DataFrame:
             .where(F.size(F.array_intersect("grams_a", "grams_b")) >= least).select("a", "b"))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, held: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The pairs (a, b) that link, compared over their whole sets."""
-    pairs = _possible(pairs, held).checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def make():
@@ -181,6 +180,10 @@ def _links(pairs: DataFrame, texts: DataFrame, held: DataFrame, frequent: np.nda
 
     sets = map_texts(texts.join(bounded_broadcast(ids), "id", "left_semi"), "id", "text", "grams binary", make).checkpoint()
 
+    def side(name):
+        used = bounded_broadcast(pairs.select(F.col(name).alias("id")).distinct())
+        return sets.join(used, "id", "left_semi").select(F.col("id").alias(name), F.col("grams").alias(f"grams_{name}"))
+
     def compare(batches):
         for batch in batches:
             partners: dict = {}
@@ -196,8 +199,7 @@ def _links(pairs: DataFrame, texts: DataFrame, held: DataFrame, frequent: np.nda
             yield pa.RecordBatch.from_arrays([batch.column("a").take(kept), b.take(kept)], ["u", "v"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
             .select("a", "b", "grams_a", "grams_b").mapInArrow(compare, f"u {kind}, v {kind}").distinct().checkpoint())
 
 
@@ -214,26 +216,52 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     frequent = frequent_shingles(docs, text_col)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = shingle_sets(docs, frequent, id_col, text_col).checkpoint()
-    gram = Window.partitionBy("gram")
-    shared = (sets.select("id", "n", F.explode("first").alias("gram")).withColumn("sets", F.count("*").over(gram))
-              .where("sets > 1").drop("sets").checkpoint())
-    held = (shared.groupBy("id", "n").agg(F.collect_list("gram").alias("grams"))
-            .join(sets.where("first is not null").select("id", "bits").dropDuplicates(["id"]), "id").checkpoint())
+    shared = _shared(sets.select("id", "n", F.explode("first").alias("gram"))).checkpoint()
+    sizes = sets.where("first is not null").select("id", "n", "bits").dropDuplicates(["id"])
+    held = shared.groupBy("id").agg(F.collect_list("gram").alias("grams")).join(sizes, "id").checkpoint()
+    sets = sets.drop("first", "bits").checkpoint()
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
-    first = shared.select(F.min("id").over(gram).alias("a"), F.col("id").alias("b"))
-    links = links.unionByName(_links(first.where("a <> b").distinct(), texts, held, frequent))
-    for partner in (_some_partner, _all_partners):
-        labels = smallest_linked(links)
-        labelled = shared.join(labels.withColumnRenamed("u", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        open_grams = (labelled.withColumn("low", F.min("label").over(gram)).withColumn("high", F.max("label").over(gram))
-                      .where("low <> high").drop("low", "high"))
-        links = links.unionByName(_links(partner(open_grams, held).distinct(), texts, held, frequent))
+    open_sets, compared = shared.withColumn("label", F.col("id")), None
+    for partner in (_first_partner, _some_partner, _all_partners):
+        if compared is not None:
+            open_sets = _still_open(open_sets, smallest_linked(links)).checkpoint()
+        pairs = _possible(partner(open_sets, held).distinct(), held)
+        pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
+        links = links.unionByName(_links(pairs, texts, frequent))
+        compared = pairs if compared is None else compared.unionByName(pairs)
     labels = smallest_linked(links)
     return (sets.join(labels.withColumnRenamed("u", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id")))
 
 
+def _shared(grams: DataFrame) -> DataFrame:
+    """Shingles (id, gram) that a set shares with another one of fitting size.
+
+    Of a shingle's sets, ordered by size, those before and after a gap that no
+    link can span get different keys, so they never meet.
+    """
+    by_size = Window.partitionBy("gram").orderBy("n")
+    fits = F.coalesce(100 * F.lag("n").over(by_size) >= MIN_SHARE * F.col("n"), F.lit(False))
+    fits_next = F.coalesce(100 * F.col("n") >= MIN_SHARE * F.lead("n").over(by_size), F.lit(False))
+    return (grams.withColumn("fits", fits).withColumn("fits_next", fits_next)
+            .withColumn("part", F.sum(F.when(F.col("fits"), 0).otherwise(1)).over(by_size))
+            .where("fits or fits_next").select("id", F.xxhash64("gram", "part").alias("gram")))
+
+
+def _still_open(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets with their new labels, at the shingles whose sets are not all connected yet."""
+    gram = Window.partitionBy("gram")
+    return (sets.drop("label").join(labels.withColumnRenamed("u", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+            .withColumn("low", F.min("label").over(gram)).withColumn("high", F.max("label").over(gram))
+            .where("low <> high").drop("low", "high"))
+
+
+def _first_partner(shared: DataFrame, held: DataFrame) -> DataFrame:
+    """Pair every set with the smallest id that has the same shingle."""
+    return shared.select(F.min("id").over(Window.partitionBy("gram")).alias("a"), F.col("id").alias("b")).where("a <> b")
+
+
 def _some_partner(shared: DataFrame, held: DataFrame) -> DataFrame:
     """Pair every set with one partner per shingle, another one for each shingle."""
     chosen = F.min(F.struct(F.xxhash64("gram", "id"), F.col("id").alias("a"), F.col("label").alias("other"))).over(Window.partitionBy("gram"))
