@@ -1,21 +1,21 @@
 """GeoJSON features, FeatureCollections and their files.
 
 Features are built as Spark structs; a FeatureCollection is built only at the
-edge, when a result is exported.  Files are written by Spark itself, one
-complete FeatureCollection per shard, so that a large result is never funnelled
-through the driver or a single task.
+edge, when a result is exported.  A collection file is sorted and written by
+Spark in parts, which are joined as bytes, so its size is not bound by the
+memory of the driver or of a task.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMPTY_COLLECTION = '{"type":"FeatureCollection","features":[]}'
+# Bytes that the parts of a collection file are copied in.
+COPY_BYTES = 1 << 20
 
 
 def point_geometry(lon: Column, lat: Column) -> Column:
@@ -74,59 +74,48 @@ def to_json_text(c: Column) -> Column:
 
 
 def write_feature_collection(spark: SparkSession, features: DataFrame, feature_col: str,
-                             order: Sequence[str], path: str,
-                             features_per_file: int = 500_000) -> int:
-    """Write features as GeoJSON FeatureCollection text files under ``path``.
-
-    Small results give exactly one file.  Larger ones are cut into shards of
-    at most about ``features_per_file`` features by a hash of the sort key, and
-    each shard file is a complete FeatureCollection.  The folder is written
-    under a new name first and then moved into place, so readers never see a
-    half-written export.  Returns the number of features written.
+                             order: Sequence[str], path: str) -> int:
+    """Write features as one GeoJSON FeatureCollection file at ``path``, sorted by ``order``.
+
+    Spark sorts the features and writes them as text, one per line, in as many
+    parts as the sort makes.  The parts are then joined as a byte stream into a
+    staging file, which replaces ``path`` in one step, so readers always find a
+    whole collection.  A folder at ``path`` is refused.  Returns the number of
+    features written.
     """
-    # Counting stops early for a result that fits in one file.
-    n = features.limit(features_per_file + 1).count()
-    if n > features_per_file:
-        n = features.count()
-    shards = max(1, math.ceil(n / features_per_file))
-    if n == 0:
-        text = spark.range(1).select(F.lit(EMPTY_COLLECTION).alias("value"))
-    else:
-        shard = (F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(shards))
-                 if shards > 1 else F.lit(0))
-        keyed = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)],
-                         F.col(feature_col).alias("feature"))
-        docs = (features.withColumn("__shard", shard)
-                .groupBy("__shard")
-                .agg(F.sort_array(F.collect_list(keyed)).alias("__items")))
-        text = docs.select(to_json_text(F.struct(
-            F.lit("FeatureCollection").alias("type"),
-            F.transform("__items", lambda x: x["feature"]).alias("features"))).alias("value"))
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    text.coalesce(1 if shards == 1 else shards).write.mode("errorifexists").text(staging)
-    replace_folder(spark, staging, path)
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = files.Path(path)
+    fs = target.getFileSystem(conf)
+    if fs.exists(target) and fs.getFileStatus(target).isDirectory():
+        raise IsADirectoryError(f"{path} is a folder")
+    staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+    lines = features.orderBy(*order).select(F.concat(F.lit(","), to_json_text(F.col(feature_col))).alias("value"))
+    lines.write.option("compression", "none").text(f"{staging}-parts")
+    n = spark.read.text(f"{staging}-parts").count()
+    _join_parts(spark, fs, f"{staging}-parts", staging)
+    fs.delete(files.Path(f"{staging}-parts"), True)
+    overwrite = spark.sparkContext._gateway.new_array(getattr(files, "Options$Rename"), 1)
+    overwrite[0] = getattr(files, "Options$Rename").OVERWRITE
+    files.FileContext.getFileContext(target.toUri(), conf).rename(files.Path(staging), target, overwrite)
     return n
 
 
-# Export folders this process has put in place; only these may be replaced.
-_WRITTEN: set[str] = set()
-
-
-def replace_folder(spark: SparkSession, staging: str, target: str) -> None:
-    """Move a freshly written folder to ``target``, replacing an earlier export.
-
-    An existing ``target`` is replaced only when this process wrote it earlier
-    (a live export rewriting its own file); any other existing folder is left
-    alone and the call fails.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    tgt = jvm.org.apache.hadoop.fs.Path(target)
-    fs = tgt.getFileSystem(conf)
-    if fs.exists(tgt):
-        if target not in _WRITTEN:
-            raise FileExistsError(f"{target} exists and was not written by this run")
-        fs.delete(tgt, True)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), tgt):
-        raise OSError(f"could not move {staging} to {target}")
-    _WRITTEN.add(target)
+def _join_parts(spark: SparkSession, fs, parts: str, target: str) -> None:
+    """Join part files of lines that hold a comma and a feature into one collection file."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    out = fs.create(hadoop.fs.Path(target), False)
+    try:
+        out.write(bytearray(b'{"type":"FeatureCollection","features":[\n'))
+        found = [p for p in fs.listStatus(hadoop.fs.Path(parts)) if p.getPath().getName().startswith("part-") and p.getLen()]
+        for i, part in enumerate(sorted(found, key=lambda p: p.getPath().getName())):
+            source = fs.open(part.getPath())
+            try:
+                if i == 0:
+                    source.read()  # no comma before the first feature
+                hadoop.io.IOUtils.copyBytes(source, out, COPY_BYTES, False)
+            finally:
+                source.close()
+        out.write(bytearray(b"]}\n"))
+    finally:
+        out.close()

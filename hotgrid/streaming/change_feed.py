@@ -106,10 +106,7 @@ def live_export(stream: DataFrame, folder: str, available_now: bool = True) -> S
     spark = stream.sparkSession
     log = BatchLog(spark, f"{folder}/state")
     export_path = f"{folder}/results.geojson"
-    last = log.last_batch()
-    start_state = (log.read("state", STATE_SCHEMA, up_to=last).filter(F.lit(False)) if last is None
-                   else _state_at(log, last))
-    export_state(spark, start_state, export_path)
+    export_state(spark, _state_at(log, log.last_batch()), export_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
