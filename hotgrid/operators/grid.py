@@ -2,11 +2,11 @@
 
 A block (window) is a pixel rectangle ``(col_off, row_off, width, height)``
 of a raster's grid; blocks of size B start at multiples of B and are clipped
-at the right and bottom edges.  Block sums are computed from tiles: a tile
-that lies inside one block is reduced to (valid count, sum) with a
-higher-order ``aggregate`` over its array, without exploding its pixels;
-only tiles that straddle block edges are exploded.  Either way the sums are
-partial per tile before anything is shuffled.
+at the right and bottom edges.  Block sums are computed from tiles: the part
+of a tile in each block is sliced out of the tile's array, row by row, and
+reduced to (valid count, sum) in place.  Pixels are visited once, never
+exploded into rows, and the sums are partial per tile before anything is
+shuffled.
 """
 
 from __future__ import annotations
@@ -146,49 +146,49 @@ def _tile_extent(block: int) -> tuple[Column, Column, Column, Column]:
             F.floor(col0 / block), F.floor(last_col / block))
 
 
-def _count_and_sum(values: Column, keep, nodata: Column) -> Column:
-    """(valid count, sum of valid values) over array elements for which ``keep(i)`` holds."""
-    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("s"))
+def _stored(tiles: DataFrame) -> DataFrame:
+    return tiles.filter(F.col("pixel_values").isNotNull() & (F.col("width") > 0) & (F.size("pixel_values") > 0))
+
+
+def _touched(block: int) -> Column:
+    """Array of the blocks (r, c) that a tile's stored pixels touch."""
+    br0, br1, bc0, bc1 = _tile_extent(block)
+    return F.flatten(F.transform(F.sequence(br0, br1), lambda r: F.transform(
+        F.sequence(bc0, bc1), lambda c: F.struct(r.alias("r"), c.alias("c")))))
 
-    def step(acc, x, i):
-        take = is_valid(x, nodata) if keep is None else keep(i) & is_valid(x, nodata)
-        return F.when(take, F.struct((acc["n"] + 1).alias("n"), (acc["s"] + x.cast("double")).alias("s"))
-                      ).otherwise(acc)
 
-    if keep is None:
-        return F.aggregate(values, zero, lambda acc, x: step(acc, x, None))
-    indexed = F.arrays_zip(values.alias("x"), F.sequence(F.lit(0), F.size(values) - 1).alias("i"))
-    return F.aggregate(indexed, zero, lambda acc, e: step(acc, e["x"], e["i"]))
+def touched_blocks(tiles: DataFrame, block: int) -> DataFrame:
+    """Distinct blocks (block_row, block_col) that hold a stored pixel of tiles with grid."""
+    return _stored(tiles).select(F.explode(_touched(block)).alias("b")).select(
+        F.col("b.r").cast("int").alias("block_row"), F.col("b.c").cast("int").alias("block_col")).distinct()
 
 
 def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
     """Partial block sums of tiles with grid: one row per tile row and block it touches.
 
     Columns: the tile key, block_row, block_col, valid_pixels, total (the sum
-    of valid pixels, 0.0 when none).  Every tile is reduced in place with
-    higher-order functions over its array, once per block it touches (a
-    tile inside one block needs a single pass), so pixels are never exploded
-    into rows and the tile table is scanned once.  Copies of a tile give
-    equal rows, which the caller drops by key: pixel arrays are never
-    shuffled.
+    of valid pixels, 0.0 when none).  A block's share of each pixel row is one
+    slice of the tile's array, so every pixel is visited once however many
+    blocks the tile touches.  Copies of a tile give equal rows, which the
+    caller drops by key: pixel arrays are never shuffled.
     """
-    stored = tiles.filter(F.col("pixel_values").isNotNull() & (F.col("width") > 0)
-                          & (F.size("pixel_values") > 0))
-    br0, br1, bc0, bc1 = _tile_extent(block)
     row0, col0 = tile_origin()
-    values, nodata, width = F.col("pixel_values"), F.col("g_nodata"), F.col("width")
-    one = F.array(F.struct(br0.alias("r"), bc0.alias("c"), _count_and_sum(values, None, nodata).alias("a")))
-    touched = F.flatten(F.transform(F.sequence(br0, br1), lambda r: F.transform(
-        F.sequence(bc0, bc1), lambda c: F.struct(r.alias("r"), c.alias("c")))))
+    values, width = F.col("pixel_values"), F.col("width")
+    rows = F.ceil(F.size(values) / width)
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("s"))
+
+    def add(acc, x):
+        more = F.struct((acc["n"] + 1).alias("n"), (acc["s"] + x.cast("double")).alias("s"))
+        return F.when(is_valid(x, F.col("g_nodata")), more).otherwise(acc)
 
     def piece(b):
-        def inside(i):
-            return ((F.floor((row0 + F.floor(i / width)) / block) == b["r"])
-                    & (F.floor((col0 + F.pmod(i, width)) / block) == b["c"]))
-        return F.struct(b["r"].alias("r"), b["c"].alias("c"), _count_and_sum(values, inside, nodata).alias("a"))
+        top, bottom = F.greatest(b["r"] * block - row0, F.lit(0)), F.least((b["r"] + 1) * block - row0, rows)
+        left, right = F.greatest(b["c"] * block - col0, F.lit(0)), F.least((b["c"] + 1) * block - col0, width)
+        share = F.aggregate(F.sequence(top, bottom - 1), zero, lambda acc, row: F.aggregate(
+            F.slice(values, (row * width + left + 1).cast("int"), (right - left).cast("int")), acc, add))
+        return F.struct(b["r"].alias("r"), b["c"].alias("c"), share.alias("a"))
 
-    pieces = F.when((br0 == br1) & (bc0 == bc1), one).otherwise(F.transform(touched, piece))
-    return stored.select(*TILE_KEY, F.explode(pieces).alias("p")).select(
+    return _stored(tiles).select(*TILE_KEY, F.explode(F.transform(_touched(block), piece)).alias("p")).select(
         *TILE_KEY, F.col("p.r").cast("int").alias("block_row"), F.col("p.c").cast("int").alias("block_col"),
         F.col("p.a.n").alias("valid_pixels"), F.col("p.a.s").alias("total"))
 

@@ -438,8 +438,7 @@ def block_subdivision(spark: SparkSession, base_dir: str, raster_id: int = POP_R
     cat = rs.read_catalogue(spark, base_dir)
     g = rs.raster_header(cat, raster_id)
     t = _tiles_with_grid(spark, base_dir, [raster_id])
-    blocks = grid.tile_block_sums(t, block).select("block_row", "block_col").distinct()
-    windows = blocks.select(
+    windows = grid.touched_blocks(t, block).select(
         "block_row", "block_col",
         (F.col("block_col") * block).cast("int").alias("col_off"),
         (F.col("block_row") * block).cast("int").alias("row_off"),
