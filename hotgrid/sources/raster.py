@@ -60,8 +60,20 @@ def raster_header(catalogue: DataFrame, raster_id: int) -> dict:
 
 
 def distinct_tiles(tiles: DataFrame) -> DataFrame:
-    """One row per tile key; rows that share a key are exact copies."""
-    return tiles.dropDuplicates(TILE_KEY)
+    """One row per tile key; rows that share a key are exact copies.
+
+    Takes tiles as read from Parquet.  Copies are found by their key and their
+    place in the files, and only the places of surplus rows are compared with
+    the tiles, so pixel arrays are neither shuffled nor sorted while those fit
+    a broadcast.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    keys = tiles.select(*TILE_KEY, place.alias("place"))
+    first = keys.groupBy(*[F.col(c).alias(f"first_{c}") for c in TILE_KEY]).agg(
+        F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    same = [F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in TILE_KEY]
+    surplus = keys.join(bounded_broadcast(first), same).where(F.col("place") != F.col("first")).select("place")
+    return tiles.select("*", place.alias("place")).join(bounded_broadcast(surplus), "place", "left_anti").drop("place")
 
 
 def grid_of(catalogue: DataFrame, prefix: str = "g_") -> DataFrame:
