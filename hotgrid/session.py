@@ -44,8 +44,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Decoding JSON or exploding pixel arrays is CPU work per row; a table
     stored as one large row group would otherwise be decoded by one task.
-    A scan with enough splits (any large table) is returned unchanged, so
-    this adds no shuffle at scale.
+    A scan with at least as many splits as the cluster has cores is returned
+    unchanged; any other one is shuffled once.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
