@@ -96,22 +96,38 @@ def certified_cutoffs(measures: DataFrame, good: DataFrame, stratum: str, max_re
     With n good documents of which a cutoff rejects k, the exact binomial test
     accepts it if k or fewer rejections had at most the allowed probability
     when a share ``max_rejected`` was rejected.  That probability is ``error``
-    divided by the number of all tests (Bonferroni).  A stratum with too few
-    labelled documents gets no cutoff.
+    divided by the number of all tests (Bonferroni).
+
+    Strata with so few labelled documents that no cutoff could pass, even
+    without a rejection, are tested together as one.  If they are too few
+    together as well, the smallest of the other strata joins them.  A stratum
+    without any labelled good document gets no cutoff.
     """
     held = measures.join(good.select(id_col).distinct(), id_col, "left_semi")
+    rejected = {f"{rule}_{i}": (rule, cut) for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)}
     counts = held.groupBy(stratum).agg(F.count("*").alias("n"), *[
-        F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}") for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)])
-    tests = counts.select(stratum, "n", F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(float(cut)).alias("cutoff"), F.col(f"{rule}_{i}").alias("k"))
-        for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)])).alias("t")).select(stratum, "n", "t.*")
-    all_tests = counts.agg(F.count("*").alias("strata")).select((F.col("strata") * sum(map(len, CUTOFFS.values()))).alias("m"))
+        F.count_if(F.col(rule) > cut).alias(name) for name, (rule, cut) in rejected.items()]).checkpoint()
+    # Pooling only lowers the number of tests, so the number before it is safe.
+    allowed = F.lit(error) / counts.agg((F.count("*") * len(rejected)).alias("m")).scalar()
+
+    def too_few(n):
+        return n * F.log(F.lit(1 - max_rejected)) > F.log(allowed)
+
+    sized = counts.withColumn("few", too_few(F.col("n")))
+    pool = sized.agg(F.sum(F.when(F.col("few"), F.col("n"))).alias("pool_n"),
+                     F.min(F.when(~F.col("few"), F.struct("n", F.col(stratum).alias("name")))).alias("next"))
+    pooled = F.col("few") | (too_few(F.col("pool_n")) & (F.col(stratum) == F.col("next.name")))
+    groups = (sized.crossJoin(F.broadcast(pool)).groupBy(F.when(pooled, F.lit(None)).otherwise(F.col(stratum)).alias("own"))
+              .agg(F.collect_list(stratum).alias("strata"), F.sum("n").alias("n"), *[F.sum(name).alias(name) for name in rejected]))
+    tests = groups.select("strata", "n", F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(float(cut)).alias("cutoff"), F.col(name).alias("k"))
+        for name, (rule, cut) in rejected.items()])).alias("t")).select("strata", "n", "t.*")
     # A rejected share at or above the limit can't pass, so its tail is never summed.
     passed = (F.col("k") < F.col("n") * max_rejected) & (
-        binomial_tail(F.col("n"), F.when(F.col("k") < F.col("n") * max_rejected, F.col("k")).otherwise(0), max_rejected)
-        <= F.lit(error) / all_tests.scalar())
-    return tests.where(passed).groupBy(stratum).agg(*[
-        F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cut") for rule in CUTOFFS])
+        binomial_tail(F.col("n"), F.when(F.col("k") < F.col("n") * max_rejected, F.col("k")).otherwise(0), max_rejected) <= allowed)
+    return tests.where(passed).groupBy("strata").agg(*[
+        F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cut") for rule in CUTOFFS]).select(
+        F.explode("strata").alias(stratum), *[f"{rule}_cut" for rule in CUTOFFS])
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_col: str = "doc_id",

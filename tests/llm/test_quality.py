@@ -58,3 +58,13 @@ def test_cutoff_spares_good_documents_and_rejects_worse_ones(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(1500)], "doc_id long, quality int")
     kept = {r.doc_id for r in quality.quality_verdicts(docs, labels).where("kept").collect()}
     assert kept == set(range(1500))
+
+
+@pytest.mark.parametrize("sizes", [{"de": 450, "fr": 450}, {"en": 900, "fr": 100}])
+def test_small_languages_share_their_cutoffs(spark, sizes):
+    good = [(f"{lang}{i}", " ".join(f"w{i}x{j}" for j in range(60)), lang) for lang, n in sizes.items() for i in range(n)]
+    bad = [(f"bad {lang}{i}", " ".join(f"#w{i}x{j}#" for j in range(60)), lang) for lang in sizes for i in range(5)]
+    docs = spark.createDataFrame(good + bad, "doc_id string, text string, lang string")
+    labels = spark.createDataFrame([(g[0], 1) for g in good], "doc_id string, quality int")
+    kept = {r.doc_id for r in quality.quality_verdicts(docs, labels).where("kept").collect()}
+    assert kept == {g[0] for g in good}
