@@ -26,10 +26,13 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # Strings that may be random: one unbroken run of a key alphabet.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 # Random-looking but public: digests (MD5, SHA-1, SHA-2), UUIDs and plain numbers.
 KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=+/-]+)")
+# The parts of such a run between its separators; a UUID is one part.
+PART = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 # The split pattern of the vocabulary.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters per token below which a string counts as random.
@@ -59,6 +62,23 @@ def looks_random(text: str, encoding: tiktoken.Encoding, max_ratio: float = MAX_
     return len(text) < max_ratio * len(encoding.encode_ordinary(text))
 
 
+def random_parts(run: str, encoding: tiktoken.Encoding, max_ratio: float = MAX_RATIO) -> list[tuple[int, int]]:
+    """Spans of a run that look random by themselves, such as a key behind a name or a path.
+
+    Keys may contain separators, so neighbouring parts with few characters per
+    token are taken as one.  Words, numbers, digests and UUIDs end such a span.
+    """
+    if KNOWN.fullmatch(run) or not any(map(str.isdigit, run)):
+        return []
+    spans, joined = [], False
+    for m in PART.finditer(run):
+        odd = not KNOWN.fullmatch(m[0]) and len(m[0]) <= max_ratio * len(encoding.encode_ordinary(m[0]))
+        if odd:
+            spans.append((spans.pop()[0] if joined else m.start(), m.end()))
+        joined = odd
+    return [(a, b) for a, b in spans if b - a >= LEAST and looks_random(run[a:b], encoding, max_ratio)]
+
+
 def find_secrets(text: str | None, encoding: tiktoken.Encoding, max_ratio: float = MAX_RATIO) -> list[tuple[int, int, int]]:
     """Spans (start, kind as an index of KINDS, end) in code points, by start and then kind."""
     if not text:
@@ -71,9 +91,16 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding, max_ratio: float
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = [(a, b) for a, _, b in spans]
+
+    def free(start, end):
+        return not any(a < end and start < b for a, b in known)
+
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in known) and looks_random(m[0], encoding, max_ratio):
+        if free(*m.span()) and looks_random(m[0], encoding, max_ratio):
             spans.append((m.start(), 3, m.end()))
+        else:
+            parts = [(m.start() + a, m.start() + b) for a, b in random_parts(m[0], encoding, max_ratio)]
+            spans += [(a, 3, b) for a, b in parts if free(a, b)]
     return sorted(spans)
 
 
@@ -89,6 +116,7 @@ def secret_spans(docs: DataFrame, ranks: str, max_ratio: float = MAX_RATIO, id_c
     access keys, and long hexadecimal runs.  Beside them, a run of key
     characters is "random" when it has fewer than ``max_ratio`` characters per
     token of the vocabulary ``ranks``, unless it is a digest, UUID or number.
+    Where a whole run isn't random, its parts between separators are tested.
 
     Returns one row per input row: the id, ``n_assign``, ``n_access``,
     ``n_hex``, ``n_random``, ``base_sha256`` (over the spans of known form) and

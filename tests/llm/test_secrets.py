@@ -39,3 +39,18 @@ def test_redaction_removes_secrets_only(spark):
     assert got[7] == "é😀 [secret] tail"
     assert got[8] == "id 123e4567-e89b-12d3-a456-426614174000 key [secret]"
     assert got[11] == "[secret] [secret]"
+
+
+def test_keys_behind_names_and_paths_are_found():
+    encoding = secrets.rank_encoding(secrets.ranks_path())
+    rng = random.Random(5)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=24)) for _ in range(300)]  # made up for this test
+    keys = [k for k in keys if secrets.looks_random(k, encoding)]
+    assert len(keys) > 290
+    for before, after in (("client_authentication_credential=", ""), ("/account/reset-password/confirm/", "/continue"),
+                          ("/commit/0123456789abcdef0123/authentication/", "")):
+        for key in keys:
+            spans = [s for s in secrets.find_secrets(f"see {before}{key}{after} now", encoding) if s[1] == 3]
+            assert any(start <= 4 + len(before) and end >= 4 + len(before) + len(key) for start, _, end in spans)
+    for plain in ("/articles/2024/05/12/international-conference-report", "/organisation/international/notifications/settings/123e4567-e89b-12d3-a456-426614174000/v1"):
+        assert secrets.find_secrets(plain, encoding) == []
