@@ -2,37 +2,35 @@
 
 A Structured Streaming query reads the topic from the earliest offset; each
 micro-batch is handled in ``foreachBatch``.  Messages must apply in order of
-(kafka_ts, partition, offset), but records can arrive up to ``hold`` later
-than newer ones.  So each batch:
+(kafka_ts, partition, offset), but records can arrive later than newer ones.
+So each batch:
 
 1. decodes its records; undecodable ones go to a quarantine output;
-2. drops messages already applied or held (copies carry the same
-   kafka_ts, so only applied messages of the batch's time range are read);
-3. holds messages newer than (latest kafka_ts seen - ``hold``) and applies
-   the rest onto the current collection with ``upsert_points``, continuing
-   the ordered fold;
-4. if a message turns up that is older than one already applied (later than
-   the hold allows), recomputes the collection from the initial documents
-   and every applied message instead, so the result stays exact;
-5. commits the new collection version, the applied messages, the held
-   messages and one change row (insert or update) per applied message
-   through ``BatchLog``.
+2. drops messages already applied (copies carry the same kafka_ts, so only
+   applied messages of the batch's time range are read);
+3. applies the rest onto the current collection with ``upsert_points``,
+   continuing the ordered fold;
+4. if messages are older than one already applied, recomputes the groups of
+   neighbouring places that they touch from the initial documents and all
+   messages there instead, so the result stays exact;
+5. commits the new collection version, the applied messages and one change
+   row (insert or update) per applied message through ``BatchLog``.  Where a
+   recomputation changes what an earlier message did, a new row with a higher
+   ``version`` replaces the old one; ``applied_changes`` reads the latest.
 
 With the query checkpoint this makes a restart neither lose nor re-apply
-messages.  Reading the collection applies the held messages on the fly.
+messages.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from hotgrid.operators.upsert import upsert_points
+from hotgrid.operators.upsert import components, place_edges, upsert_points
 from hotgrid.plans.topics import store_documents
 from hotgrid.session import run_folder
 from hotgrid.sources import topics as tp
@@ -49,7 +47,12 @@ STORE_SCHEMA = StructType([
     StructField("pop", StringType()), StructField("old_females", StringType()),
 ])
 MARK_SCHEMA = StructType([StructField("kafka_ts", TimestampType()), StructField("kafka_partition", IntegerType()),
-                          StructField("kafka_offset", LongType()), StructField("seen_ts", TimestampType())])
+                          StructField("kafka_offset", LongType())])
+CHANGE_SCHEMA = StructType([
+    StructField("kafka_partition", IntegerType()), StructField("kafka_offset", LongType()),
+    StructField("kafka_ts", TimestampType()), StructField("op", StringType()), StructField("doc_id", StringType()),
+    StructField("version", LongType()),
+])
 KEY = ["kafka_partition", "kafka_offset"]
 ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 
@@ -61,7 +64,21 @@ def _version(log: BatchLog, name: str, schema: StructType, batch_id: int | None)
     return log.spark.read.schema(schema).parquet(*paths)
 
 
-def upsert_batch(initial: DataFrame, log: BatchLog, tolerance_m: float, hold: dt.timedelta):
+def _latest_changes(log: BatchLog) -> DataFrame:
+    rows = log.read("changes", CHANGE_SCHEMA)
+    return rows.groupBy(*KEY).agg(F.max_by(F.struct("kafka_ts", "op", "doc_id"), "version").alias("c")).select(*KEY, "c.*")
+
+
+def _touched_places(initial: DataFrame, messages: DataFrame, late: DataFrame, tolerance_m: float) -> DataFrame:
+    """All places (lon, lat) in the groups of neighbouring places that ``late`` messages lie in."""
+    located = initial.where("lon is not null and lat is not null").select("lon", "lat")
+    places = messages.select("lon", "lat").unionByName(located).distinct().checkpoint()
+    labels = components(places, place_edges(places, tolerance_m).checkpoint()).checkpoint()
+    touched = labels.join(late.select("lon", "lat").distinct(), ["lon", "lat"], "left_semi").select("label").distinct()
+    return labels.join(touched, "label", "left_semi").select("lon", "lat").checkpoint()
+
+
+def upsert_batch(initial: DataFrame, log: BatchLog, tolerance_m: float):
     """The ``foreachBatch`` function of the upsert stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -71,56 +88,46 @@ def upsert_batch(initial: DataFrame, log: BatchLog, tolerance_m: float, hold: dt
         decoded = tp.distinct_records(tp.decode_points(batch)).checkpoint()
         quarantine = decoded.filter(F.col("status") != "ok").select(
             *tp.RECORD_KEY, "kafka_ts", "value", F.col("status").alias("reason"))
-        ok = decoded.filter(F.col("status") == "ok").select(*MESSAGE_SCHEMA.fieldNames())
+        fresh = decoded.filter(F.col("status") == "ok").select(*MESSAGE_SCHEMA.fieldNames())
 
         prev = log.last_batch()
         store = _version(log, "store", STORE_SCHEMA, prev)
         store = initial if store is None else store
-        held = _version(log, "pending", MESSAGE_SCHEMA, prev)
         mark = _version(log, "mark", MARK_SCHEMA, prev)
         last = mark.first() if mark is not None else None
 
         # Copies carry the kafka_ts of the original, so only applied
         # messages within this batch's time range can be copies.
-        span = ok.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
-        fresh = ok
+        span = fresh.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
         if span[0] is not None:
             applied = log.read("messages", MESSAGE_SCHEMA).filter(F.col("kafka_ts").between(span[0], span[1]))
-            fresh = fresh.join(applied.select(*KEY), KEY, "left_anti")
-        if held is not None:
-            fresh = fresh.join(held.select(*KEY), KEY, "left_anti")
-            candidates = held.unionByName(fresh)
-        else:
-            candidates = fresh
-        candidates = candidates.checkpoint()
-
-        seen = max([t for t in (span[1], last.seen_ts if last else None) if t is not None], default=None)
-        if seen is None:
-            ready, waiting = candidates.limit(0), candidates
+            fresh = fresh.join(applied.select(*KEY), KEY, "left_anti").checkpoint()
+
+        newest = fresh.agg(F.max(F.struct(*ORDER))).first()[0]
+        top = tuple(last) if last is not None and last.kafka_ts is not None else None
+        late = None
+        if top is not None:
+            late = fresh.filter(F.struct(*ORDER) < F.struct(*[
+                F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(top, MARK_SCHEMA)]))
+        if late is None or late.isEmpty():
+            new_store, changes = upsert_points(store, fresh, tolerance_m)
         else:
-            cut = F.lit(seen - hold).cast("timestamp")
-            ready, waiting = candidates.filter(F.col("kafka_ts") <= cut), candidates.filter(F.col("kafka_ts") > cut)
-        bounds = ready.select(F.struct(*ORDER).alias("o")).agg(F.min("o"), F.max("o")).first()
-        first_ready, newest_ready = bounds[0], bounds[1]
-
-        applied_top = (last.kafka_ts, last.kafka_partition, last.kafka_offset) \
-            if last is not None and last.kafka_ts is not None else None
-        late = applied_top is not None and first_ready is not None and tuple(first_ready) <= applied_top
-        if late:
-            everything = log.read("messages", MESSAGE_SCHEMA).unionByName(ready)
-            new_store, changes = upsert_points(initial, everything, tolerance_m)
-        else:
-            new_store, changes = upsert_points(store, ready, tolerance_m)
-        new_changes = changes.join(ready.select(*KEY), KEY, "left_semi")
-        tops = [t for t in (applied_top, tuple(newest_ready) if newest_ready is not None else None) if t]
-        top = max(tops) if tops else (None, None, None)
-        mark_row = spark.createDataFrame([(*top, seen)], MARK_SCHEMA)
+            messages = log.read("messages", MESSAGE_SCHEMA).unionByName(fresh)
+            touched = _touched_places(initial, messages, late, tolerance_m)
+            place = ["lon", "lat"]
+            redone, redone_changes = upsert_points(
+                initial.join(touched, place, "left_semi"), messages.join(touched, place, "left_semi"), tolerance_m)
+            others, other_changes = upsert_points(
+                store.join(touched, place, "left_anti"), fresh.join(touched, place, "left_anti"), tolerance_m)
+            new_store = others.unionByName(redone)
+            replaced = redone_changes.join(_latest_changes(log), [*KEY, "op", "doc_id"], "left_anti")
+            changes = other_changes.unionByName(replaced.select(*other_changes.columns))
+        tops = [tuple(t) for t in (top, newest) if t is not None]
         log.write(batch_id, {
-            "messages": ready.sortWithinPartitions("kafka_ts"),
-            "pending": waiting,
-            "mark": mark_row,
+            "messages": fresh.sortWithinPartitions("kafka_ts"),
+            "mark": spark.createDataFrame([max(tops) if tops else (None, None, None)], MARK_SCHEMA),
             "quarantine": quarantine,
-            "changes": new_changes.select("kafka_partition", "kafka_offset", "kafka_ts", "op", "doc_id"),
+            "changes": changes.withColumn("version", F.lit(batch_id).cast("long")).select(*CHANGE_SCHEMA.fieldNames()),
             "store": new_store.select(*STORE_SCHEMA.fieldNames()),
         })
 
@@ -128,28 +135,26 @@ def upsert_batch(initial: DataFrame, log: BatchLog, tolerance_m: float, hold: dt
 
 
 def upsert_stream(stream: DataFrame, initial: DataFrame, folder: str, tolerance_m: float = 0.01,
-                  hold: dt.timedelta = dt.timedelta(days=1), available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True) -> StreamingQuery:
     """Start the upsert query over a stream of point-topic records."""
     log = BatchLog(stream.sparkSession, f"{folder}/state")
-    writer = (stream.writeStream.foreachBatch(upsert_batch(initial, log, tolerance_m, hold))
+    writer = (stream.writeStream.foreachBatch(upsert_batch(initial, log, tolerance_m))
               .option("checkpointLocation", f"{folder}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_store(spark: SparkSession, folder: str, initial: DataFrame, tolerance_m: float = 0.01) -> DataFrame:
-    """The collection after every message received so far, held ones included."""
+def current_store(spark: SparkSession, folder: str, initial: DataFrame) -> DataFrame:
+    """The collection after every message received so far."""
     log = BatchLog(spark, f"{folder}/state")
-    last = log.last_batch()
-    store = _version(log, "store", STORE_SCHEMA, last)
-    if store is None:
-        return initial
-    held = _version(log, "pending", MESSAGE_SCHEMA, last)
-    if held.limit(1).count() == 0:
-        return store
-    after, _ = upsert_points(store, held, tolerance_m)
-    return after
+    store = _version(log, "store", STORE_SCHEMA, log.last_batch())
+    return initial if store is None else store
+
+
+def applied_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per applied message: its key, kafka_ts, op ('insert' or 'update') and the doc_id it wrote."""
+    return _latest_changes(BatchLog(spark, f"{folder}/state"))
 
 
 def point_upsert_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
@@ -162,4 +167,4 @@ def point_upsert_stream(spark: SparkSession, base_dir: str, folder: str | None =
     initial = store_documents(spark, base_dir)
     stream = tp.stream_records(spark, base_dir, tp.POINT_TOPIC, files_per_batch=files_per_batch)
     upsert_stream(stream, initial, folder, tolerance_m).awaitTermination()
-    return current_store(spark, folder, initial, tolerance_m)
+    return current_store(spark, folder, initial)

@@ -184,7 +184,7 @@ def test_meta_catalogue_match(spark, sf):
 
 def test_upsert_stream_over_several_batches_with_late_records(spark, scratch):
     folder = data_dir("sf0.01")
-    docs, _ = _merged(folder)
+    docs, ops = _merged(folder)
     # Land the topic as four files cut by offset, so batches overlap in time
     # and late records reach batches after newer ones were applied.
     records = spark.read.parquet(f"{folder}/topic_records.parquet")
@@ -195,3 +195,16 @@ def test_upsert_stream_over_several_batches_with_late_records(spark, scratch):
     got = upsert_stream.point_upsert_stream(spark, landed, folder=run, files_per_batch=1).collect()
     ok, why = same_rows(got, docs)
     assert ok, why
+    # Late records replace the change rows of messages that they precede.
+    changes = upsert_stream.applied_changes(spark, run).select("kafka_partition", "kafka_offset", "op").collect()
+    ok, why = same_rows(changes, [(*key, op) for key, op in ops.items()])
+    assert ok, why
+
+
+def test_every_applied_message_has_a_change_row(spark, scratch):
+    folder = data_dir("sf0.001")
+    _, ops = _merged(folder)
+    upsert_stream.point_upsert_stream(spark, folder, folder=f"{scratch}/upsert")
+    changes = spark.read.parquet(f"{scratch}/upsert/state/changes").select("kafka_partition", "kafka_offset", "op").collect()
+    ok, why = same_rows(changes, [(*key, op) for key, op in ops.items()])
+    assert ok, why
