@@ -51,8 +51,8 @@ def fit_kmeans(df: DataFrame, columns: Sequence[str], k: int = 15, seed: int = 1
     # The fit scans its input once per iteration: the input is computed once
     # and saved to the checkpoint folder, so every pass reads plain rows.
     data = assemble(stable_layout(df, key, parts), columns).checkpoint()
-    model = KMeans(k=k, seed=seed, featuresCol="features",
-                   predictionCol="cluster").fit(data)
+    # The block solver fails when fewer than k distinct points exist.
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", solver="row").fit(data)
     return model, data
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hotgrid.session import workspace
 
 
-def position_within(df: DataFrame, key: str, order: Sequence[str], out: str = "seq") -> DataFrame:
+def position_within(df: DataFrame, key: str, order: Sequence[str], out: str = "seq", kind: str = "int") -> DataFrame:
     """Add the 1-based position of each row among the rows of its ``key`` by ``order``.
 
     Equivalent to ``row_number() OVER (PARTITION BY key ORDER BY order)``,
@@ -18,7 +18,8 @@ def position_within(df: DataFrame, key: str, order: Sequence[str], out: str = "s
     rows are range-partitioned on (key, order), which cuts a large key over
     several tasks, numbered within each task, and shifted by the number of
     rows of the same key in earlier tasks (a table of one row per key and
-    task).  ``order`` must be unique within a key.
+    task).  ``order`` must be unique within a key.  Keys with more than two
+    billion rows need ``kind="long"``.
     """
     workspace(df.sparkSession)
     ranged = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
@@ -30,7 +31,7 @@ def position_within(df: DataFrame, key: str, order: Sequence[str], out: str = "s
     earlier = Window.partitionBy(key).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     numbered = tagged.join(spans, [key, "__p"])
-    return numbered.withColumn(out, (F.col("__before") + F.col("__m") - F.col("__m0") + 1).cast("int")).drop(
+    return numbered.withColumn(out, (F.col("__before") + F.col("__m") - F.col("__m0") + 1).cast(kind)).drop(
         "__p", "__m", "__n", "__m0", "__before")
 
 
