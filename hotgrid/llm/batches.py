@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 BATCH_BYTES = 4 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``BATCH_BYTES`` of ``text``, or one row."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of ``text``, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes.astype(np.int64)) // BATCH_BYTES
+        group = np.cumsum(sizes.astype(np.int64)) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:

@@ -20,15 +20,22 @@ from hotgrid.session import read_table, workspace
 
 # Shares are whole parts of this number.
 SCALE = 1_000_000_000
-# Sources that are compared with all others in one group, and shares held in memory there at a time.
+# Bytes of text whose terms are sorted together.
+SORTED_BYTES = 16 << 20
+# Sources compared with all others, and terms about that many, in one group, and shares held in memory there at a time.
 SOURCE_BLOCK = 256
+TERM_BUCKET = 1 << 16
 CELLS = 1 << 20
 
 
 def source_terms(texts: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and texts ``docs`` of every term per lang and source of texts (lang, source, text)."""
+    """Count every term of texts (lang, source, text).
+
+    Returns per lang and term the occurrences ``lang_n``, the texts ``docs``
+    that hold it and ``uses``, its occurrences by source.
+    """
     def count(batches):
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SORTED_BYTES):
             keys = [batch.column(name).dictionary_encode() for name in ("lang", "source")]
             width = len(keys[1].dictionary)
             groups = keys[0].indices.to_numpy().astype(np.int64) * width + keys[1].indices.to_numpy()
@@ -37,7 +44,10 @@ def source_terms(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([lang, source, terms, pa.array(n), pa.array(docs)], ["lang", "source", "term", "n", "docs"])
 
     counted = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One shuffle serves both groupings.
+    by_source = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return by_source.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"),
+                                                 F.collect_list(F.struct("source", "n")).alias("uses"))
 
 
 def _share(n: str, total: str) -> Column:
@@ -93,9 +103,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, lang_c
     workspace(docs.sparkSession)
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                           for c, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    counts = source_terms(texts).checkpoint()
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
-    used = counts.drop("docs").join(kept, ["lang", "term"]).checkpoint()
+    kept = source_terms(texts).where(F.col("docs") >= min_docs).drop("docs").checkpoint()
+    used = kept.select("lang", "term", "lang_n", F.inline("uses"))
 
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -110,13 +119,13 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, lang_c
                                                         difference.alias("value"))
 
     # Terms are dealt over buckets, and each bucket meets every block of its language's sources.
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = sources.groupBy("lang").agg(F.floor((F.count("*") - 1) / SOURCE_BLOCK).alias("last"))
+    blocks = sources.groupBy("lang").agg(F.floor((F.count("*") - 1) / SOURCE_BLOCK).alias("last"),
+                                         F.floor(F.max("terms") / TERM_BUCKET).alias("last_bucket"))
     each_block = F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block")
-    dealt = shares.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets))).join(bounded_broadcast(blocks), "lang").select(
-        "lang", "bucket", each_block, "term", "place", "share")
-    met = (sources.join(bounded_broadcast(blocks), "lang").select(*[F.col(c).alias(c) for c in ("lang", "source", "place", "unused")], each_block)
-           .withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))))
+    dealt = shares.join(bounded_broadcast(blocks), "lang").select(
+        "lang", F.pmod(F.xxhash64("term"), F.col("last_bucket") + 1).alias("bucket"), each_block, "term", "place", "share")
+    met = (sources.join(bounded_broadcast(blocks), "lang").select(*[F.col(c).alias(c) for c in ("lang", "source", "place", "unused")], "last_bucket", each_block)
+           .withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("long"), "last_bucket"))))
 
     def compare(terms: pa.Table, sources: pa.Table) -> pa.Table:
         return _compare(terms, sources.sort_by("place"))
