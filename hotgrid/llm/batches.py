@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Bytes of text that a Python worker handles at a time.
 BATCH_BYTES = 4 << 20
@@ -42,3 +43,19 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, columns: str,
             yield pa.RecordBatch.from_arrays([out["id"], *(pa.array(out[f.name]) for f in schema.fields[1:])], schema.names)
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
+
+
+def text_column(text: Column | str, kind: str, make: Callable[[], Callable[[list[str | None]], list]]) -> Column:
+    """A column of type ``kind`` computed from a text column, a bounded number of bytes at a time.
+
+    ``make`` returns the function from texts to values, one for each text.
+    """
+    @F.arrow_udf(kind)
+    def run(texts: pa.Array) -> pa.Array:
+        each = make()
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [pa.array(each(part.column(0).to_pylist())) for part in text_slices(iter([batch]), "text")]
+        return pa.concat_arrays([part.cast(arrow_type) for part in parts]) if parts else pa.array([], arrow_type)
+
+    arrow_type = to_arrow_type(T.DataType.fromDDL(kind))
+    return run(text)

@@ -25,8 +25,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(rf"[ \n]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 # A unit's separator, its word, and closing marks, which are a pre-token of their own.
 PARTS = re.compile(r"(\n?)( ?[^\W_]*)([.,;:!?%&$#*|)]*)")
-# Units kept by a worker between batches; later ones last for one batch only.
-KEPT_UNITS = 600_000
+# Memory for units kept by a worker between batches, and what one costs beside its
+# characters; later units last for one batch only.
+KEPT_BYTES, UNIT_COST = 128 << 20, 200
 # Units given to the library per call.
 CALL_UNITS = 4_000
 # A separator that always starts a pre-token: long texts are cut before one.
@@ -47,6 +48,7 @@ class UnitEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
         self.units: dict[str, bytes] = {"": b""}
+        self.kept = 0
         self.line_feed = self._ids("\n")
         special = {t.content for t in self.library.get_added_tokens_decoder().values()}
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -105,12 +107,14 @@ class UnitEncoder:
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [self._cut(text) if text else [] for text in texts]
         new = set().union(*split).difference(self.units)
-        full = len(self.units) > KEPT_UNITS
+        full = self.kept > KEPT_BYTES
         added = self._learn(new) if new else []
         out = [b"".join(map(self.units.__getitem__, units)) for units in split]
         if full:
             for unit in added:
                 self.units.pop(unit, None)
+        else:
+            self.kept += sum(UNIT_COST + len(unit) + len(self.units[unit]) for unit in added)
         return out
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.llm.batches import text_slices
+from hotgrid.llm.batches import text_column, text_slices
 from hotgrid.llm.shingles import mix
 
 # Bytes of a window, and neighbouring windows that it is compared with at a time.
@@ -195,12 +195,7 @@ def fingerprint(text: Column | str, ranks: np.ndarray) -> Column:
     Equal texts have equal digests under the same ``ranks``.  Null and empty
     texts have the empty digest; texts shorter than a window have one feature.
     """
-    @F.arrow_udf("string")
-    def digest(texts: pa.Array) -> pa.Array:
-        slices = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
-        return pa.array([b64encode(d).decode() for part in slices for d in digests(part.column(0).to_pylist(), ranks)], pa.string())
-
-    return digest(text)
+    return text_column(text, "string", lambda: lambda texts: [b64encode(d).decode() for d in digests(texts, ranks)])
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

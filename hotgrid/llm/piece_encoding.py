@@ -25,8 +25,8 @@ from hotgrid.session import read_table
 
 # Pieces have the space mark only at their beginning, so a text can be cut before a mark.
 UNIT = re.compile("▁+[^▁]*|[^▁]+")
-# Units and piece pairs that a worker remembers.
-KEPT_UNITS, KEPT_PAIRS = 600_000, 1_000_000
+# Memory for the units that a worker remembers, what one costs beside its characters, and remembered piece pairs.
+KEPT_BYTES, UNIT_COST, KEPT_PAIRS = 128 << 20, 200, 1_000_000
 
 
 def model_path(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:
@@ -51,6 +51,7 @@ class PieceTransducer:
             self.output[i] = bytes([value])
         self.pairs: dict[tuple[str, str], bool] = {}
         self.units: dict[str, bytes] = {}
+        self.kept = 0
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text: neighbours are joined while possible, the best score and then the left first."""
@@ -95,10 +96,12 @@ class PieceTransducer:
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids of a text; a null text has none."""
         units = UNIT.findall(self.model.normalize(text)) if text else []
-        if len(self.units) > KEPT_UNITS:
+        if self.kept > KEPT_BYTES:
             self.units.clear()
+            self.kept = 0
         for unit in set(units).difference(self.units):
             self.units[unit] = self._unit(unit)
+            self.kept += UNIT_COST + len(unit) + len(self.units[unit])
         return b"".join(map(self.units.__getitem__, units))
 
     def decode(self, ids: np.ndarray) -> str:

@@ -6,15 +6,16 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.batches import map_texts
+from hotgrid.llm.batches import map_texts, text_column
 from hotgrid.session import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -90,10 +91,13 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding, max_ratio: float
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = [(a, b) for a, _, b in spans]
+    # Known spans by start, each with the furthest end up to it.
+    known = sorted((a, b) for a, _, b in spans)
+    starts, furthest = [a for a, _ in known], list(accumulate((b for _, b in known), max))
 
     def free(start, end):
-        return not any(a < end and start < b for a, b in known)
+        before = bisect_left(starts, end)
+        return not before or furthest[before - 1] <= start
 
     for m in CANDIDATE.finditer(text):
         if free(*m.span()) and looks_random(m[0], encoding, max_ratio):
@@ -142,13 +146,15 @@ def secret_spans(docs: DataFrame, ranks: str, max_ratio: float = MAX_RATIO, id_c
 
 def redact_secrets(docs: DataFrame, ranks: str, mask: str = "[secret]", max_ratio: float = MAX_RATIO,
                    text_col: str = "text") -> DataFrame:
-    """Replace every secret in ``text_col`` by ``mask``; rows and other columns stay as they are."""
-    @F.pandas_udf("string")
-    def cleaned(texts: pd.Series) -> pd.Series:
+    """Replace every secret in ``text_col`` by ``mask``; rows and other columns stay as they are.
+
+    Null texts stay null, and repeated rows are masked alike.
+    """
+    def make():
         encoding = rank_encoding(ranks)
-        return texts.map(lambda t: _masked(t, find_secrets(t, encoding, max_ratio), mask))
+        return lambda texts: pa.array([_masked(t, find_secrets(t, encoding, max_ratio), mask) for t in texts], pa.string())
 
-    return docs.withColumn(text_col, cleaned(text_col))
+    return docs.withColumn(text_col, text_column(text_col, "string", make))
 
 
 def _masked(text: str | None, spans: list[tuple[int, int, int]], mask: str) -> str | None:

@@ -16,12 +16,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.batches import map_texts
+from hotgrid.llm.batches import map_texts, text_column
 from hotgrid.operators.joins import bounded_broadcast
 from hotgrid.session import read_table, workspace
 
@@ -266,12 +265,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """Drop the rows whose text scores ``threshold`` or more; all columns stay."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts.tolist()), dtype=float)
+    """Drop the rows whose text scores ``threshold`` or more; all columns stay.
 
-    return docs.where(score(text_col) < threshold)
+    Null and empty texts are scored as texts without matches, and each repeated
+    row is scored like the others.
+    """
+    return docs.where(text_column(text_col, "double", lambda: model.scores) < threshold)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

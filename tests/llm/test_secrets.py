@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 
 from hotgrid.llm import secrets
 
@@ -54,3 +55,15 @@ def test_keys_behind_names_and_paths_are_found():
             assert any(start <= 4 + len(before) and end >= 4 + len(before) + len(key) for start, _, end in spans)
     for plain in ("/articles/2024/05/12/international-conference-report", "/organisation/international/notifications/settings/123e4567-e89b-12d3-a456-426614174000/v1"):
         assert secrets.find_secrets(plain, encoding) == []
+
+
+def test_time_grows_with_the_length_of_the_text():
+    encoding = secrets.rank_encoding(secrets.ranks_path())
+    text = "\n".join(f"{i:040x}  file{i}" for i in range(20_000))  # a made-up list of checksums
+
+    def seconds(text):
+        start = time.process_time()
+        assert len(secrets.find_secrets(text, encoding)) == text.count("\n") + 1
+        return time.process_time() - start
+
+    assert seconds(text) < 4 * seconds(text[:text.index("\n", len(text) // 2)]) + 0.1
