@@ -70,9 +70,9 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     decided = exact_duplicates(docs, id_col, text_col).select(id_col, "kept", "text_sha256").groupBy(id_col, "text_sha256").agg(
         F.bool_or("kept").alias("kept"), F.count("*").alias("rows")).checkpoint()
-    gone = decided.where("not kept").select(F.col(id_col).alias("gone_id"), F.col("text_sha256").alias("gone_sha"))
-    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
-    left = docs.join(bounded_broadcast(gone), F.col(id_col).eqNullSafe(F.col("gone_id")) & (digest == F.col("gone_sha")), "left_anti")
+    gone = bounded_broadcast(decided.where("not kept").select(id_col, "text_sha256"))
+    digest = F.sha2(F.coalesce(docs[text_col], F.lit("")).cast("binary"), 256)
+    left = docs.join(gone, docs[id_col].eqNullSafe(gone[id_col]) & (digest == gone["text_sha256"]), "left_anti")
     repeated = decided.where("kept and rows > 1").limit(1).count()
     return left.dropDuplicates([id_col, text_col]) if repeated else left
 

@@ -3,7 +3,7 @@
 import hashlib
 from collections import defaultdict
 
-from hotgrid.llm.exact_dedup import exact_duplicates
+from hotgrid.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 
 
 def test_every_row_is_decided_as_a_dictionary_would(spark):
@@ -26,3 +26,10 @@ def test_repeated_rows_and_null_ids_leave_one_row(spark):
     assert sorted((r.text_sha256, r.doc_id) for r in got if r.kept and r.doc_id) == [(hashlib.sha256(b"a").hexdigest(), 1)]
     assert sum(r.kept for r in got) == 2
     assert exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_dropping_keeps_the_other_columns_whatever_their_names(spark):
+    rows = [(1, "a", 5, "x"), (2, "a", 6, "y"), (3, None, 7, "z"), (4, "", 8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_id int, text_sha256 string")
+    assert sorted(map(tuple, drop_exact_duplicates(docs).collect())) == [rows[1], rows[3]]
+    assert drop_exact_duplicates(docs.limit(0)).collect() == []
