@@ -11,7 +11,8 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -173,23 +174,81 @@ def tile_block_sums(tiles: DataFrame, block: int) -> DataFrame:
     caller drops by key: pixel arrays are never shuffled.
     """
     row0, col0 = tile_origin()
+    return sums_in_blocks(tiles, TILE_KEY, row0, col0, F.col("g_nodata"), blocks_of_grid(block), blocks_of_grid(block))
+
+
+@dataclass(frozen=True)
+class Axis:
+    """How an array's pixels fall into blocks along one axis.
+
+    ``block_of`` gives a pixel's block, ``first_of`` the first pixel at or after
+    a block's beginning, and ``count`` the number of blocks, if it is limited.
+    """
+
+    block_of: Callable[[Column], Column]
+    first_of: Callable[[Column], Column]
+    count: Column | None = None
+
+
+def blocks_of_grid(block: int) -> Axis:
+    """Blocks of ``block`` pixels on the array's own grid."""
+    return Axis(lambda pixel: F.floor(pixel / block), lambda b: b * block)
+
+
+def blocks_of_other_grid(origin: Column, pixel: Column, target_origin: float, target_pixel: float, target_size: int,
+                         block: int, tolerance: float = 1e-9) -> Axis:
+    """Blocks of another grid that hold the centres of the array's pixels.
+
+    Both pixel sizes have the sign of their axis.  A centre closer than
+    ``tolerance`` (in degrees) to a block's edge belongs to the block after it.
+    """
+    slack = tolerance / abs(target_pixel)
+
+    def first_of(b):
+        edge = F.least(b * block, F.lit(target_size)) - slack
+        return F.ceil((edge * target_pixel + target_origin - origin) / pixel - 0.5)
+
+    def block_of(index):
+        return F.floor(((origin + (index + 0.5) * pixel - target_origin) / target_pixel + slack) / block)
+
+    return Axis(block_of, first_of, F.lit(-(-target_size // block)))
+
+
+def sums_in_blocks(arrays: DataFrame, keys: Sequence[str], row0: Column, col0: Column, nodata: Column,
+                   rows: Axis, cols: Axis) -> DataFrame:
+    """Partial sums per block of arrays with ``width`` and row-major ``pixel_values``.
+
+    The array's first pixel is ``row0``, ``col0``.  Returns one row per array and
+    block that it touches: the keys, block_row, block_col, valid_pixels and
+    total (0.0 without valid pixels).  Arrays are sliced, never exploded.
+    """
     values, width = F.col("pixel_values"), F.col("width")
-    rows = F.ceil(F.size(values) / width)
+    height = F.ceil(F.size(values) / width)
     zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("s"))
 
+    def touched(axis, first, last):
+        low, high = axis.block_of(first), axis.block_of(last)
+        if axis.count is not None:
+            low, high = F.greatest(low, F.lit(0)), F.least(high, axis.count - 1)
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
+
     def add(acc, x):
         more = F.struct((acc["n"] + 1).alias("n"), (acc["s"] + x.cast("double")).alias("s"))
-        return F.when(is_valid(x, F.col("g_nodata")), more).otherwise(acc)
-
-    def piece(b):
-        top, bottom = F.greatest(b["r"] * block - row0, F.lit(0)), F.least((b["r"] + 1) * block - row0, rows)
-        left, right = F.greatest(b["c"] * block - col0, F.lit(0)), F.least((b["c"] + 1) * block - col0, width)
-        share = F.aggregate(F.sequence(top, bottom - 1), zero, lambda acc, row: F.aggregate(
-            F.slice(values, (row * width + left + 1).cast("int"), (right - left).cast("int")), acc, add))
-        return F.struct(b["r"].alias("r"), b["c"].alias("c"), share.alias("a"))
-
-    return _stored(tiles).select(*TILE_KEY, F.explode(F.transform(_touched(block), piece)).alias("p")).select(
-        *TILE_KEY, F.col("p.r").cast("int").alias("block_row"), F.col("p.c").cast("int").alias("block_col"),
+        return F.when(is_valid(x, nodata), more).otherwise(acc)
+
+    def piece(r, c):
+        top, bottom = F.greatest(rows.first_of(r) - row0, F.lit(0)), F.least(rows.first_of(r + 1) - row0, height)
+        left, right = F.greatest(cols.first_of(c) - col0, F.lit(0)), F.least(cols.first_of(c + 1) - col0, width)
+        lines = F.when(top < bottom, F.sequence(top, bottom - 1)).otherwise(F.array().cast("array<bigint>"))
+        share = F.aggregate(lines, zero, lambda acc, row: F.aggregate(
+            F.slice(values, (row * width + left + 1).cast("int"), F.greatest(right - left, F.lit(0)).cast("int")), acc, add))
+        return F.struct(r.alias("r"), c.alias("c"), share.alias("a"))
+
+    last_col = col0 + F.least(F.size(values), width) - 1
+    pieces = F.flatten(F.transform(touched(rows, row0, row0 + F.floor((F.size(values) - 1) / width)), lambda r: F.transform(
+        touched(cols, col0, last_col), lambda c: piece(r, c))))
+    return _stored(arrays).select(*keys, F.explode(pieces).alias("p")).select(
+        *keys, F.col("p.r").cast("int").alias("block_row"), F.col("p.c").cast("int").alias("block_col"),
         F.col("p.a.n").alias("valid_pixels"), F.col("p.a.s").alias("total"))
 
 

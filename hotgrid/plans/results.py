@@ -49,11 +49,11 @@ AS_OF = dt.datetime(2020, 5, 4, 0, 0, 0)
 
 
 def as_of(events: DataFrame, moment: dt.datetime) -> DataFrame:
-    """The results collection as it stood at ``moment`` (inclusive)."""
+    """The results collection as it stood at ``moment`` (inclusive), without documents that aren't JSON objects."""
     instant = moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment
     micros = int(instant.timestamp() * 1_000_000)
     before = ch.distinct_events(events).filter(F.col("cluster_time") <= F.timestamp_micros(F.lit(micros)))
-    return ch.parse_results(ch.current_documents(before))
+    return ch.parse_results(ch.current_documents(before)).where("is_json").drop("is_json")
 
 
 def results_as_of(spark: SparkSession, base_dir: str, moment: dt.datetime = AS_OF) -> DataFrame:

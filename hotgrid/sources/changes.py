@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hotgrid.functions.jsontext import is_object, parse_object
+from hotgrid.functions.numbers import JSON_NUMBER, lenient_number
 from hotgrid.session import read_table, stream_table
 
 KNOWN_OPS = ("insert", "update", "replace", "delete")
@@ -21,8 +23,7 @@ RESULT_SCHEMA = StructType([
     StructField("_id", StringType()), StructField("type", StringType()),
     StructField("properties", StructType([StructField("pop", StringType()),
                                           StructField("old_females", StringType())])),
-    StructField("geometry", StructType([StructField("type", StringType()),
-                                        StructField("coordinates", ArrayType(DoubleType()))])),
+    StructField("geometry", StructType([StructField("type", StringType()), StructField("coordinates", StringType())])),
 ])
 
 
@@ -73,11 +74,19 @@ def current_documents(events: DataFrame) -> DataFrame:
 
 
 def parse_results(docs: DataFrame) -> DataFrame:
-    """doc_id, lon, lat, pop, old_females of documents whose JSON parses."""
-    schema = StructType(list(RESULT_SCHEMA.fields) + [StructField("_corrupt_record", StringType())])
-    j = F.from_json(F.col("full_document"), schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = docs.withColumn("__j", j).filter(F.col("__j").isNotNull() & F.col("__j._corrupt_record").isNull())
-    return parsed.select("doc_id", F.get(F.col("__j.geometry.coordinates"), 0).alias("lon"),
-                         F.get(F.col("__j.geometry.coordinates"), 1).alias("lat"),
-                         F.col("__j.properties.pop").try_cast("double").alias("pop"),
-                         F.col("__j.properties.old_females").try_cast("double").alias("old_females"))
+    """doc_id, lon, lat, pop, old_females and ``is_json`` of result documents.
+
+    Every document has a row.  What isn't a number where one belongs, such as
+    coordinates of a polygon or a measure "nan", is NULL; text that isn't one
+    JSON object has no values at all.
+    """
+    parsed = docs.withColumn("__j", parse_object(F.col("full_document"), RESULT_SCHEMA))
+    coordinates, measures = F.col("__j.geometry.coordinates"), F.col("__j.properties")
+
+    def number(pattern):
+        return F.regexp_extract(coordinates, pattern, 1).try_cast("double")
+
+    return parsed.select(
+        "doc_id", number(rf"^\s*\[\s*({JSON_NUMBER})\s*[,\]]").alias("lon"),
+        number(rf"^\s*\[[^\[\],]*,\s*({JSON_NUMBER})\s*[,\]]").alias("lat"),
+        *[lenient_number(measures[m]).alias(m) for m in ("pop", "old_females")], is_object(F.col("__j")).alias("is_json"))

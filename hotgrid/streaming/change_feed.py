@@ -86,7 +86,7 @@ def merge_state(state: DataFrame, events: DataFrame) -> DataFrame:
 def present_documents(state: DataFrame) -> DataFrame:
     """Documents that exist in a state table, parsed to doc_id, lon, lat, pop, old_females."""
     present = state.filter((F.col("op") != "delete") & F.col("full_document").isNotNull())
-    return ch.parse_results(present.select("doc_id", "full_document"))
+    return ch.parse_results(present.select("doc_id", "full_document")).drop("is_json")
 
 
 def export_state(spark: SparkSession, state: DataFrame, path: str) -> int:
