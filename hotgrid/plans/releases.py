@@ -38,12 +38,13 @@ def load_points(store: DataFrame, points: DataFrame, tolerance_m: float = 0.01)
 
     The nearest document within ``tolerance_m`` takes the point's location and
     measures; a point without one becomes a new document, whose id follows from
-    its place.  So loading the same points again inserts nothing.  Adds
-    ``status``: updated, inserted or unchanged.
+    its place.  So loading the same points again inserts nothing.  Points must
+    lie further apart than twice the tolerance.  Adds ``status``: updated,
+    inserted or unchanged.
     """
-    points = points.withColumns({"new_lon": F.col("lon"), "new_lat": F.col("lat"), **{f"new_{m}": F.col(m) for m in MEASURES}}).checkpoint()
+    points = points.select("lon", "lat", *[F.col(c).alias(f"new_{c}") for c in ("lon", "lat", *MEASURES)]).checkpoint()
     located = store.where("lon is not null and lat is not null")
-    matched = points.join(spatial.match_within(points, located, tolerance_m), ["lon", "lat"], "left").drop("distance_m", "lon", "lat", *MEASURES).checkpoint()
+    matched = points.join(spatial.match_within(points, located, tolerance_m), ["lon", "lat"], "left").drop("lon", "lat").checkpoint()
     updates = matched.where("doc_id is not null")
     place = F.concat_ws(",", F.col("new_lon").cast("string"), F.col("new_lat").cast("string"))
     values = ["new_lon", "new_lat", *[f"new_{m}" for m in MEASURES]]

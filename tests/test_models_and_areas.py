@@ -6,6 +6,7 @@ import glob
 import json
 import math
 import random
+import re
 import shutil
 from collections import defaultdict
 
@@ -144,7 +145,7 @@ def test_lookups_read_only_the_folders_they_need(spark, scratch):
     read = lookup.read_folders(spark, scratch + "/layout", cells)
     assert sorted(r.lon for r in read.collect()) == [-6.5, 3.5]
     assert len({r.f for r in read.select(F.input_file_name().alias("f")).collect()}) == 2
-    assert "PartitionFilters: [((" in read._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*cell_x", read._jdf.queryExecution().executedPlan().toString())
 
 
 def test_every_located_feature_has_five_neighbours(spark, base):
@@ -219,8 +220,9 @@ def test_a_release_replaces_points_and_loads_twice_alike(spark, base, scratch):
     messages = [json.loads(bytes(m.value)) for m in spark.read.parquet(f"{scratch}/grid.points.b128").collect()]
     assert len(messages) == len(kept) and all(isinstance(v, (str, type(None))) for m in messages for v in m["properties"].values())
     written = spark.read.parquet(f"{scratch}/collection")
-    again = releases.load_points(written, written.where("pop is not null").limit(20)).groupBy("status").count().collect()
-    assert "inserted" not in {r.status for r in again}
+    changed = [r.doc_id for r in rows if r.status != "unchanged"]
+    again = releases.load_points(written, written.where(F.col("doc_id").isin(changed))).groupBy("status").count().collect()
+    assert {r.status: r["count"] for r in again}.get("updated") == len(changed) and "inserted" not in {r.status for r in again}
 
 
 def test_the_map_refresh_appends_and_exports(spark, scratch):
