@@ -4,10 +4,11 @@ Two texts link when they share at least ``MIN_SHARE`` percent of the union of
 their shingles.  All sets are kept in one global order, frequent shingles
 last, so two linked sets always share a shingle within their first quarter.
 
-1. Sets meet on those first shingles.  Of each shingle's sets, every one is
-   first compared with a single partner, so a large group of near copies costs
-   one comparison per set; sets already connected need no further one.
-2. Only pairs that are still in different components are then compared
+1. Sets meet on those first shingles.  Shingles that exactly the same sets hold,
+   such as those of one passage, are one meeting that weighs as many shingles.
+2. Every set is first compared with a single partner, so a large group of near
+   copies costs one comparison per set; connected sets need no further one.
+   Only pairs that are still in different components are then compared
    directly, which loses no link between components.
 3. Pairs are compared over a prefix tree: partners in global order share the
    work on their common beginnings, and a branch ends as soon as what is left
@@ -90,15 +91,28 @@ def _may_link(n_a: Column, bits_a: Column, n_b: Column, bits_b: Column) -> Colum
         return F.coalesce(sum(F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(BITMAP)), F.lit(0))
 
     need = _need(n_a, n_b)
-    return (need <= F.least(n_a, n_b)) & (need <= n_a - alone(bits_a, bits_b)) & (need <= n_b - alone(bits_b, bits_a))
+    return _sizes_fit(n_a, n_b) & (need <= n_a - alone(bits_a, bits_b)) & (need <= n_b - alone(bits_b, bits_a))
 
 
 def _need(n_a: Column, n_b: Column) -> Column:
     return F.ceil(MIN_SHARE * (n_a + n_b) / (100 + MIN_SHARE))
 
 
+def _least_met(n_a: Column, n_b: Column) -> Column:
+    """Least number of common shingles in the first quarters of two linked sets.
+
+    The k-th common shingle of two linked sets has at most k-1 common ones and
+    a set's few unshared ones before it.
+    """
+    return _need(n_a, n_b) + 1 - F.ceil(MIN_SHARE * F.greatest(n_a, n_b) / 100)
+
+
+def _sizes_fit(n_a: Column, n_b: Column) -> Column:
+    return _need(n_a, n_b) <= F.least(n_a, n_b)
+
+
 def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """Per text: its set's size and bitmap, and the first quarter of its set.
+    """Per text: its set's size and bitmap, and the first quarter of its set, frequent shingles apart.
 
     A set that a task has met before refers to the earlier id instead.
     """
@@ -106,24 +120,27 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: s
         met: dict[bytes, object] = {}
 
         def sets(ids, texts):
-            sizes, same, firsts, bits = [], [], [], []
+            sizes, same, rare, common, bits = [], [], [], [], []
             for key, grams in zip(ids.to_pylist(), shingles_of(texts)):
                 grams = in_order(grams, frequent)
                 n = len(grams)
                 first = met.setdefault(blake2b(grams.tobytes(), digest_size=16).digest(), key) if n and key is not None else key
+                own = n and first == key and key is not None
+                start = grams[:n - -(-MIN_SHARE * n // 100) + 1]
+                often = np.isin(start, frequent, assume_unique=True)
                 sizes.append(n)
                 same.append(first)
-                own = n and first == key and key is not None
                 bits.append(bitmap(grams) if own else None)
-                firsts.append(grams[:n - -(-MIN_SHARE * n // 100) + 1].view(np.int64) if own else None)
-            return {"id": ids, "n": pa.array(sizes, pa.int64()), "same": pa.array(same, ids.type),
-                    "bits": pa.array(bits, pa.list_(pa.int64())), "first": pa.array(firsts, pa.list_(pa.int64()))}
+                rare.append(start[~often].view(np.int64) if own else None)
+                common.append(start[often].view(np.int64) if own else None)
+            return {"id": ids, "n": pa.array(sizes, pa.int64()), "same": pa.array(same, ids.type), "bits": pa.array(bits, pa.list_(pa.int64())),
+                    "rare": pa.array(rare, pa.list_(pa.int64())), "common": pa.array(common, pa.list_(pa.int64()))}
 
         return sets
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text",
-                     f"n long, same {kind}, bits array<bigint>, first array<bigint>", make)
+                     f"n long, same {kind}, bits array<bigint>, rare array<bigint>, common array<bigint>", make)
 
 
 def linked_partners(probe: np.ndarray, partners: list[np.ndarray]) -> Iterator[int]:
@@ -153,22 +170,47 @@ def linked_partners(probe: np.ndarray, partners: list[np.ndarray]) -> Iterator[i
             yield i
 
 
-def _possible(pairs: DataFrame, held: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sizes, bitmaps and shared first shingles allow a link.
+def meetings(sets: DataFrame) -> DataFrame:
+    """Where sets meet: rows (meeting, id, n, weight).
 
-    Of two linked sets, the k-th common shingle has at most k-1 common ones
-    and the set's few unshared ones before it, which bounds from below how
-    many common ones both first quarters hold.
+    A meeting stands for all first shingles that exactly the same sets hold, and
+    ``weight`` is their number.  It is named by a hash of its sets, so a clash of
+    hashes can only make sets meet that needn't.
     """
-    def side(name, *columns):
-        return held.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-
-    n_a, n_b = F.col("n_a"), F.col("n_b")
-    near = (pairs.join(side("a", "n", "bits"), "a").join(side("b", "n", "bits"), "b")
-            .where(_may_link(n_a, F.col("bits_a"), n_b, F.col("bits_b"))).select("a", "b", "n_a", "n_b"))
-    least = _need(n_a, n_b) + 1 - F.ceil(MIN_SHARE * F.greatest(n_a, n_b) / 100)
-    return (near.join(side("a", "grams"), "a").join(side("b", "grams"), "b")
-            .where(F.size(F.array_intersect("grams_a", "grams_b")) >= least).select("a", "b"))
+    holders = F.xxhash64("id")
+    # A rare shingle's sets, ordered by size: those before and after a gap that no link can span never meet.
+    by_size = Window.partitionBy("gram").orderBy("n")
+    fits = F.coalesce(100 * F.lag("n").over(by_size) >= MIN_SHARE * F.col("n"), F.lit(False))
+    fits_next = F.coalesce(100 * F.col("n") >= MIN_SHARE * F.lead("n").over(by_size), F.lit(False))
+    rare = (sets.select("id", "n", F.explode("rare").alias("gram")).withColumns({"fits": fits, "fits_next": fits_next})
+            .withColumn("part", F.sum(F.when(F.col("fits"), 0).otherwise(1)).over(by_size)).where("fits or fits_next")
+            .withColumn("meeting", F.bit_xor(holders).over(Window.partitionBy("gram", "part"))))
+    # A frequent one can be held by a large share of all sets, so its hash is combined within tasks first.
+    common = sets.select("id", "n", F.explode("common").alias("gram"))
+    named = common.groupBy("gram").agg(F.bit_xor(holders).alias("meeting"))
+    common = common.join(bounded_broadcast(named), "gram")
+    return (rare.select("meeting", "id", "n").unionByName(common.select("meeting", "id", "n"))
+            .groupBy("meeting", "id", "n").agg(F.count("*").alias("weight")))
+
+
+def _one_partner(met: DataFrame, rank: Column) -> DataFrame:
+    """Pair every set with one other of its meetings: of those that rank first in one, the one it shares most with."""
+    chosen = met.groupBy("meeting").agg(F.min(F.struct(rank.alias("rank"), F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"))).alias("c"))
+    pairs = (met.join(chosen.select("meeting", "c.a", "c.n_a", "c.label_a"), "meeting").where((F.col("label") != F.col("label_a")) & _sizes_fit(F.col("n"), F.col("n_a")))
+             .groupBy("id", "a").agg(F.sum("weight").alias("weight")))
+    best = pairs.groupBy("id").agg(F.max_by("a", F.struct("weight", "a")).alias("a"))
+    return best.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+
+
+def _all_partners(met: DataFrame, sizes: DataFrame) -> DataFrame:
+    """All pairs of sets in different components that may link."""
+    one = met.join(sizes.select("id", "bits"), "id")
+    other = one.select("meeting", *[F.col(c).alias(f"{c}_b") for c in ("id", "label", "n", "bits", "weight")])
+    n_a, n_b = F.col("n"), F.col("n_b")
+    return (one.join(other, (one.meeting == other.meeting) & (F.col("id") < F.col("id_b")) & (F.col("label") != F.col("label_b"))
+                     & _may_link(n_a, F.col("bits"), n_b, F.col("bits_b")))
+            .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), _least_met(n_a, n_b).alias("least"))
+            .agg(F.sum(F.least("weight", "weight_b")).alias("common")).where("common >= least").select("a", "b"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -179,10 +221,8 @@ def _links(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFram
         return lambda ids, texts: {"id": ids, "grams": [in_order(g, frequent).tobytes() for g in shingles_of(texts)]}
 
     sets = map_texts(texts.join(bounded_broadcast(ids), "id", "left_semi"), "id", "text", "grams binary", make).checkpoint()
-
-    def side(name):
-        used = bounded_broadcast(pairs.select(F.col(name).alias("id")).distinct())
-        return sets.join(used, "id", "left_semi").select(F.col("id").alias(name), F.col("grams").alias(f"grams_{name}"))
+    first = sets.join(bounded_broadcast(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
+    second = sets.withColumnRenamed("id", "b").join(bounded_broadcast(pairs), "b")
 
     def compare(batches):
         for batch in batches:
@@ -199,7 +239,7 @@ def _links(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("a").take(kept), b.take(kept)], ["u", "v"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
+    return (second.withColumnRenamed("grams", "grams_b").join(first.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
             .select("a", "b", "grams_a", "grams_b").mapInArrow(compare, f"u {kind}, v {kind}").distinct().checkpoint())
 
 
@@ -216,66 +256,40 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     frequent = frequent_shingles(docs, text_col)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = shingle_sets(docs, frequent, id_col, text_col).checkpoint()
-    shared = _shared(sets.select("id", "n", F.explode("first").alias("gram"))).checkpoint()
-    sizes = sets.where("first is not null").select("id", "n", "bits").dropDuplicates(["id"])
-    held = shared.groupBy("id").agg(F.collect_list("gram").alias("grams")).join(sizes, "id").checkpoint()
-    sets = sets.drop("first", "bits").checkpoint()
+    met = meetings(sets).withColumn("label", F.col("id")).checkpoint()
+    sizes = sets.where("rare is not null").select("id", "n", "bits").dropDuplicates(["id"])
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
-    open_sets, compared = shared.withColumn("label", F.col("id")), None
-    for partner in (_first_partner, _some_partner, _all_partners):
-        if compared is not None:
-            open_sets = _still_open(open_sets, smallest_linked(links)).checkpoint()
-        pairs = _possible(partner(open_sets, held).distinct(), held)
-        pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
-        links = links.unionByName(_links(pairs, texts, frequent))
-        compared = pairs if compared is None else compared.unionByName(pairs)
+    links = links.unionByName(_links(_fitting(_one_partner(met, F.lit(0)), sizes, met).checkpoint(), texts, frequent))
+    met = _still_open(met, smallest_linked(links)).checkpoint()
+    links = links.unionByName(_links(_fitting(_one_partner(met, F.xxhash64("meeting", "id")), sizes, met).checkpoint(), texts, frequent))
+    met = _still_open(met, smallest_linked(links)).checkpoint()
+    links = links.unionByName(_links(_all_partners(met, sizes).checkpoint(), texts, frequent))
     labels = smallest_linked(links)
-    return (sets.join(labels.withColumnRenamed("u", "id"), "id", "left")
+    return (sets.select("id", "n").join(labels.withColumnRenamed("u", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id")))
 
 
-def _shared(grams: DataFrame) -> DataFrame:
-    """Shingles (id, gram) that a set shares with another one of fitting size.
-
-    Of a shingle's sets, ordered by size, those before and after a gap that no
-    link can span get different keys, so they never meet.
-    """
-    by_size = Window.partitionBy("gram").orderBy("n")
-    fits = F.coalesce(100 * F.lag("n").over(by_size) >= MIN_SHARE * F.col("n"), F.lit(False))
-    fits_next = F.coalesce(100 * F.col("n") >= MIN_SHARE * F.lead("n").over(by_size), F.lit(False))
-    return (grams.withColumn("fits", fits).withColumn("fits_next", fits_next)
-            .withColumn("part", F.sum(F.when(F.col("fits"), 0).otherwise(1)).over(by_size))
-            .where("fits or fits_next").select("id", F.xxhash64("gram", "part").alias("gram")))
-
-
-def _still_open(sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Sets with their new labels, at the shingles whose sets are not all connected yet."""
-    gram = Window.partitionBy("gram")
-    return (sets.drop("label").join(labels.withColumnRenamed("u", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-            .withColumn("low", F.min("label").over(gram)).withColumn("high", F.max("label").over(gram))
-            .where("low <> high").drop("low", "high"))
-
-
-def _first_partner(shared: DataFrame, held: DataFrame) -> DataFrame:
-    """Pair every set with the smallest id that has the same shingle."""
-    return shared.select(F.min("id").over(Window.partitionBy("gram")).alias("a"), F.col("id").alias("b")).where("a <> b")
+def _fitting(pairs: DataFrame, sizes: DataFrame, met: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sizes, bitmaps and common first shingles allow a link."""
+    def side(name):
+        return sizes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
 
+    def at(name):
+        return met.select("meeting", F.col("id").alias(name), F.col("weight").alias(f"weight_{name}"))
 
-def _some_partner(shared: DataFrame, held: DataFrame) -> DataFrame:
-    """Pair every set with one partner per shingle, another one for each shingle."""
-    chosen = F.min(F.struct(F.xxhash64("gram", "id"), F.col("id").alias("a"), F.col("label").alias("other"))).over(Window.partitionBy("gram"))
-    return (shared.withColumn("chosen", chosen).where("chosen.other <> label")
-            .select(F.least("chosen.a", "id").alias("a"), F.greatest("chosen.a", "id").alias("b")))
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    near = (pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(n_a, F.col("bits_a"), n_b, F.col("bits_b")))
+            .select("a", "b", _least_met(n_a, n_b).alias("least")))
+    return (near.join(at("a"), "a").join(at("b"), ["b", "meeting"]).groupBy("a", "b", "least")
+            .agg(F.sum(F.least("weight_a", "weight_b")).alias("common")).where("common >= least").select("a", "b"))
 
 
-def _all_partners(shared: DataFrame, held: DataFrame) -> DataFrame:
-    """All pairs of sets that share a shingle, are in different components and may link."""
-    one = shared.select("gram", "id", "label").join(held.select("id", "n", "bits"), "id")
-    other = one.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "label", "n", "bits")])
-    fits = _may_link(F.col("n"), F.col("bits"), F.col("n_b"), F.col("bits_b"))
-    return (one.join(other, (one.gram == other.gram) & (F.col("id") < F.col("id_b")) & (F.col("label") != F.col("label_b")) & fits)
-            .select(F.col("id").alias("a"), F.col("id_b").alias("b")))
+def _still_open(met: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets with their new labels, at the meetings whose sets are not all connected yet."""
+    met = met.drop("label").join(labels.withColumnRenamed("u", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    unlike = met.groupBy("meeting").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return met.join(unlike.select("meeting"), "meeting", "left_semi")
 
 
 def drop_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
