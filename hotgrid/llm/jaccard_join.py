@@ -213,16 +213,44 @@ def _all_partners(met: DataFrame, sizes: DataFrame) -> DataFrame:
             .agg(F.sum(F.least("weight", "weight_b")).alias("common")).where("common >= least").select("a", "b"))
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """A bitmap of 8 to 16 bits per shingle, in which every shingle sets one."""
+    bits = np.zeros(1 << max(6, (8 * len(grams)).bit_length()), bool)
+    bits[(grams >> np.uint64(20)) & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def sketches_allow(a: bytes, n_a: int, b: bytes, n_b: int) -> bool:
+    """Whether two sets may link: a bit that one sketch has alone is a shingle that isn't shared."""
+    size = min(len(a), len(b))
+    x, y = (np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, size), axis=0) for s in (a, b))
+    alone_a, alone_b = (int(np.bitwise_count(one & ~other).sum()) for one, other in ((x, y), (y, x)))
+    return needed(n_a, n_b) <= min(n_a - alone_a, n_b - alone_b)
+
+
+def _side_by_side(pairs: DataFrame, sets: DataFrame, column: Column) -> DataFrame:
+    """Rows (a, b, set_a, set_b): pairs with a column of both sets."""
+    first = sets.join(bounded_broadcast(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
+    second = sets.select(F.col("id").alias("b"), column.alias("set_b")).join(bounded_broadcast(pairs), "b")
+    return second.join(first.select(F.col("id").alias("a"), column.alias("set_a")), "a").select("a", "b", "set_a", "set_b")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The pairs (a, b) that link, compared over their whole sets."""
+    """The pairs (a, b) that link: sifted by sketches, then compared over their whole sets."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def make():
-        return lambda ids, texts: {"id": ids, "grams": [in_order(g, frequent).tobytes() for g in shingles_of(texts)]}
+        def sets(ids, texts):
+            grams = [in_order(g, frequent) for g in shingles_of(texts)]
+            return {"id": ids, "n": [len(g) for g in grams], "sketch": [sketch(g) for g in grams], "grams": [g.tobytes() for g in grams]}
 
-    sets = map_texts(texts.join(bounded_broadcast(ids), "id", "left_semi"), "id", "text", "grams binary", make).checkpoint()
-    first = sets.join(bounded_broadcast(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
-    second = sets.withColumnRenamed("id", "b").join(bounded_broadcast(pairs), "b")
+        return sets
+
+    def sift(batches):
+        for batch in batches:
+            one, other = batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()
+            kept = pa.array([sketches_allow(x["sketch"], x["n"], y["sketch"], y["n"]) for x, y in zip(one, other)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(kept)
 
     def compare(batches):
         for batch in batches:
@@ -232,15 +260,16 @@ def _links(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFram
                 partners.setdefault(key, []).append(row)
             found = []
             for rows in partners.values():
-                probe = np.frombuffer(batch.column("grams_a")[rows[0]].as_buffer(), np.uint64)
-                others = [np.frombuffer(batch.column("grams_b")[r].as_buffer(), np.uint64) for r in rows]
+                probe = np.frombuffer(batch.column("set_a")[rows[0]].as_buffer(), np.uint64)
+                others = [np.frombuffer(batch.column("set_b")[r].as_buffer(), np.uint64) for r in rows]
                 found += [rows[i] for i in linked_partners(probe, others)]
             kept = pa.array(found, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("a").take(kept), b.take(kept)], ["u", "v"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (second.withColumnRenamed("grams", "grams_b").join(first.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
-            .select("a", "b", "grams_a", "grams_b").mapInArrow(compare, f"u {kind}, v {kind}").distinct().checkpoint())
+    sets = map_texts(texts.join(bounded_broadcast(ids), "id", "left_semi"), "id", "text", "n long, sketch binary, grams binary", make).checkpoint()
+    near = _side_by_side(pairs, sets, F.struct("n", "sketch")).mapInArrow(sift, f"a {kind}, b {kind}").distinct().checkpoint()
+    return _side_by_side(near, sets, F.col("grams")).mapInArrow(compare, f"u {kind}, v {kind}").distinct().checkpoint()
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,7 +286,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = shingle_sets(docs, frequent, id_col, text_col).checkpoint()
     met = meetings(sets).withColumn("label", F.col("id")).checkpoint()
-    sizes = sets.where("rare is not null").select("id", "n", "bits").dropDuplicates(["id"])
+    sizes = sets.where("rare is not null").select("id", "n", "bits").dropDuplicates(["id"]).checkpoint()
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
     links = links.unionByName(_links(_fitting(_one_partner(met, F.lit(0)), sizes, met).checkpoint(), texts, frequent))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from hotgrid.llm import jaccard_join
@@ -50,6 +51,19 @@ def test_components_equal_brute_force(spark, seed):
     assert got == brute_force([r[:2] for r in rows])
 
 
+def test_sketches_never_part_linked_sets():
+    rng = np.random.default_rng(1)
+    parted = 0
+    for _ in range(400):
+        common = rng.integers(0, 2**63, rng.integers(1, 900), dtype=np.uint64)
+        a, b = (np.unique(np.append(common, rng.integers(0, 2**63, rng.integers(0, 300), dtype=np.uint64))) for _ in range(2))
+        linked = 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))
+        may = jaccard_join.sketches_allow(jaccard_join.sketch(a), len(a), jaccard_join.sketch(b), len(b))
+        assert may or not linked
+        parted += not may
+    assert parted > 100
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (7, text.upper())], "doc_id long, text string")
