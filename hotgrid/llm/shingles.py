@@ -11,7 +11,7 @@ import numpy as np
 
 WORDS = 5
 # Bytes hashed at a time; longer buffers are cut between words.
-BLOCK = 4 << 20
+BLOCK = 1 << 19
 
 _random = np.random.default_rng(20240501)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
