@@ -15,12 +15,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.sources.raster import TILE_KEY, grid_of, is_valid, tile_origin
+from hotgrid.sources.raster import TILE_KEY, grid_of, is_valid, mask_array, tile_origin
 
 
 def ceil_div(a: Column, b: Column | int) -> Column:
@@ -275,44 +275,55 @@ def coarser_sums(sums: DataFrame, factor: int) -> DataFrame:
     return coarse.withColumn("total", F.when(F.col("valid_pixels") > 0, F.col("total")))
 
 
-def _scatter(*cols: Column) -> Column:
-    """Dense row-major arrays from sorted (positions, values) lists; gaps are NULL.
+def _assemble(pieces: Column, width: Column, height: Column) -> Column:
+    """One dense row-major array from rectangular pieces (top, left, width, values); gaps are NULL.
 
-    When a position is reported twice the first value stays.  A numpy
-    scatter per cell is linear in its size.  The function is defined here so
+    Where pieces overlap the first one stays.  The function is defined here so
     that it is shipped to the Python workers by value.
     """
-    def scatter(positions: pd.Series, values: pd.Series, sizes: pd.Series) -> pd.Series:
-        out = []
-        for pos, vals, n in zip(positions, values, sizes):
-            dense = np.full(int(n), None, dtype=object)
-            pos = np.asarray(pos, dtype=np.int64)
-            vals = np.asarray(vals, dtype=object)
-            dense[pos[::-1]] = vals[::-1]
-            out.append(dense)
-        return pd.Series(out)
-
-    return F.pandas_udf(scatter, "array<float>")(*cols)
-
-
-def retile(pixels: DataFrame, size: int, keys: Sequence[str] = ("raster_id",)) -> DataFrame:
-    """Cut pixels into numbered ``size`` x ``size`` cells, one row-major array each.
-
-    ``pixels`` has raster_id, px_row, px_col, a masked ``value`` and the
-    raster's ``g_width`` / ``g_height``.  Cells are clipped at the raster edge;
-    an element with no pixel is NULL.  A cell holds at most size * size
-    values, so each group stays bounded whatever the raster size.
+    def assemble(pieces: pa.Array, widths: pa.Array, heights: pa.Array) -> pa.Array:
+        parts = pieces.flatten()
+        tops, lefts, sizes = (parts.field(i).to_numpy() for i in range(3))
+        ends, arrays = np.cumsum(pieces.value_lengths().to_numpy()), parts.field(3)
+        out, start = [], 0
+        for end, w, h in zip(ends.tolist(), widths.to_pylist(), heights.to_pylist()):
+            dense, known = np.zeros((h, w), np.float32), np.zeros((h, w), bool)
+            for i in range(end - 1, start - 1, -1):
+                values = arrays[i].values
+                at = np.arange(len(values))
+                at = (tops[i] + at // sizes[i], lefts[i] + at % sizes[i])
+                known[at] = values.is_valid().to_numpy(zero_copy_only=False)
+                dense[at] = values.fill_null(0).to_numpy()
+            out.append(pa.array(dense.ravel(), mask=~known.ravel()))
+            start = end
+        cuts = np.cumsum([0, *map(len, out)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(cuts), pa.concat_arrays(out) if out else pa.array([], pa.float32()))
+
+    return F.arrow_udf(assemble, "array<float>")(pieces, width, height)
+
+
+def retile(tiles: DataFrame, size: int) -> DataFrame:
+    """Cut the masked pixels of distinct tiles with grid into numbered ``size`` x ``size`` cells.
+
+    One row per raster and cell that holds a stored pixel, with one row-major
+    array.  Cells are clipped at the raster edge; an element is NULL where no
+    tile has a valid pixel.  Each tile sends one array slice to every cell that
+    it touches, so a cell gathers at most size * size values from distinct tiles.
     """
-    keyed = pixels.withColumns({
-        "cell_row": F.floor(F.col("px_row") / size).cast("int"),
-        "cell_col": F.floor(F.col("px_col") / size).cast("int")})
-    w = clipped(F.col("g_width"), F.col("cell_col") * size, size)
-    h = clipped(F.col("g_height"), F.col("cell_row") * size, size)
-    keyed = keyed.withColumns({"width": w, "height": h})
-    pos = (F.col("px_row") - F.col("cell_row") * size) * F.col("width") + (F.col("px_col") - F.col("cell_col") * size)
-    grouped = keyed.groupBy(*keys, "cell_row", "cell_col", "width", "height").agg(
-        F.array_sort(F.collect_list(F.struct(pos.alias("k"), F.col("value").alias("v")))).alias("__e"))
-    return grouped.select(
-        *keys, "cell_row", "cell_col", "width", "height",
-        _scatter(F.transform("__e", lambda x: x["k"]), F.transform("__e", lambda x: x["v"]),
-                 F.col("width") * F.col("height")).alias("pixel_values"))
+    row0, col0 = tile_origin()
+    n, width = F.size("pixel_values"), F.col("width")
+    height = F.ceil(n / width)
+    row, col = F.col("cell.r") * size, F.col("cell.c") * size
+    top, left = F.greatest(row, row0), F.greatest(col, col0)
+    bottom, right = F.least(row + size, row0 + height), F.least(col + size, col0 + width, col0 + n)
+    lines = F.transform(F.sequence(top - row0, bottom - row0 - 1), lambda r: F.slice(
+        "pixel_values", (r * width + left - col0 + 1).cast("int"), (right - left).cast("int")))
+    piece = F.struct((top - row).cast("int").alias("top"), (left - col).cast("int").alias("left"),
+                     (right - left).cast("int").alias("width"), mask_array(F.flatten(lines), F.col("g_nodata")).alias("values"))
+    parts = _stored(tiles).select("*", F.explode(_touched(size)).alias("cell")).withColumn("piece", piece).select(
+        "raster_id", F.col("cell.r").cast("int").alias("cell_row"), F.col("cell.c").cast("int").alias("cell_col"),
+        clipped(F.col("g_width"), col, size).alias("width"), clipped(F.col("g_height"), row, size).alias("height"), "piece")
+    cells = parts.where(F.size("piece.values") > 0).groupBy("raster_id", "cell_row", "cell_col", "width", "height").agg(
+        F.array_sort(F.collect_list("piece")).alias("pieces"))
+    return cells.select("raster_id", "cell_row", "cell_col", "width", "height",
+                        _assemble(F.col("pieces"), F.col("width"), F.col("height")).alias("pixel_values"))

@@ -450,9 +450,8 @@ def block_subdivision(spark: SparkSession, base_dir: str, raster_id: int = POP_R
 
 def raster_cells(spark: SparkSession, base_dir: str, size: int = 100) -> DataFrame:
     """Every raster retiled into numbered size x size cells of masked pixels."""
-    px = _pixels(spark, base_dir)
-    px = px.withColumn("value", rs.masked(F.col("value"), F.col("g_nodata")))
-    return grid.retile(px, size)
+    cat, tiles = _sources(spark, base_dir)
+    return grid.retile(rs.with_grid(rs.distinct_tiles(tiles), cat), size)
 
 
 def point_raster_sample(spark: SparkSession, base_dir: str, raster_id: int = POP_RASTER) -> DataFrame:

@@ -248,13 +248,17 @@ def test_haversine_clamps_antipodes(spark):
     assert math.isclose(d, math.pi * 6378100.0, rel_tol=1e-12)
 
 
-def test_retile_fills_gaps_with_null(spark):
-    px = spark.createDataFrame([Row(raster_id=1, px_row=0, px_col=0, value=1.0, g_width=3, g_height=2),
-                                Row(raster_id=1, px_row=1, px_col=2, value=5.0, g_width=3, g_height=2)])
-    px = px.withColumn("value", F.col("value").cast("float"))
-    cell = grid.retile(px, 2).orderBy("cell_col").collect()
-    assert [(c.cell_col, c.width, c.height, c.pixel_values) for c in cell] == [
-        (0, 2, 2, [1.0, None, None, None]), (1, 1, 2, [None, 5.0])]
+def test_retile_cuts_tiles_across_cells_and_fills_gaps_with_null(spark):
+    # A 5 x 3 raster in 3 x 2 tiles: the first has a nodata pixel, the second a short last row, the third is missing.
+    grid_cols = dict(raster_id=1, g_width=5, g_height=3, g_tile_width=3, g_tile_height=2, g_nodata=-9.0)
+    tiles = spark.createDataFrame([Row(tile_row=0, tile_col=0, width=3, pixel_values=[1.0, 2.0, 3.0, 4.0, -9.0, 6.0], **grid_cols),
+                                   Row(tile_row=0, tile_col=1, width=2, pixel_values=[7.0, 8.0, float("nan")], **grid_cols),
+                                   Row(tile_row=1, tile_col=1, width=2, pixel_values=[10.0, 11.0], **grid_cols)])
+    tiles = tiles.withColumns({"pixel_values": F.col("pixel_values").cast("array<float>"), "width": F.col("width").cast("int")})
+    cells = grid.retile(tiles, 2).orderBy("cell_row", "cell_col").collect()
+    assert [(c.cell_row, c.cell_col, c.width, c.height, c.pixel_values) for c in cells] == [
+        (0, 0, 2, 2, [1.0, 2.0, 4.0, None]), (0, 1, 2, 2, [3.0, 7.0, 6.0, None]), (0, 2, 1, 2, [8.0, None]),
+        (1, 1, 2, 1, [None, 10.0]), (1, 2, 1, 1, [11.0])]
 
 
 def _blobs(spark):
