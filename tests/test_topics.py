@@ -208,3 +208,22 @@ def test_every_applied_message_has_a_change_row(spark, scratch):
     changes = spark.read.parquet(f"{scratch}/upsert/state/changes").select("kafka_partition", "kafka_offset", "op").collect()
     ok, why = same_rows(changes, [(*key, op) for key, op in ops.items()])
     assert ok, why
+
+
+def test_a_batch_writes_only_the_documents_it_changes(spark, scratch):
+    folder = data_dir("sf0.001")
+    docs, ops = _merged(folder)
+    landed, run = f"{scratch}/in-order", f"{scratch}/upsert-changed"
+    records = spark.read.parquet(f"{folder}/topic_records.parquet")
+    middle = records.selectExpr("percentile_approx(kafka_ts, 0.5) AS t").first().t
+    for part in (records.where(records.kafka_ts <= middle), records.where(records.kafka_ts > middle)):
+        part.coalesce(1).write.mode("append").parquet(f"{landed}/topic_records.parquet")
+    spark.read.parquet(f"{folder}/point_docs.parquet").write.parquet(f"{landed}/point_docs.parquet")
+    got = upsert_stream.point_upsert_stream(spark, landed, folder=run, files_per_batch=1).collect()
+    ok, why = same_rows(got, docs)
+    assert ok, why
+    written = spark.read.parquet(f"{run}/state/written")
+    changed = spark.read.parquet(f"{run}/state/changes").select("version", "doc_id").distinct()
+    assert written.count() == changed.count()
+    assert all(r["count"] < len(docs) for r in written.groupBy("version").count().collect())
+    assert written.join(changed, ["version", "doc_id"], "left_anti").count() == 0
