@@ -56,3 +56,16 @@ def test_metadata_with_a_zero_block_size_is_inconsistent(spark, base, scratch):
     read_table(spark, base, "rasters").write.parquet(scratch + "/rasters.parquet")
     row = plans.meta_catalogue_match(spark, scratch).first()
     assert row.consistent is False and row.matched_rasters == []
+
+
+def _parses(df):
+    """How often the physical plan mentions JSON parsing."""
+    return df._jdf.queryExecution().executedPlan().toString().count("from_json")
+
+
+def test_filter_on_decoded_messages_parses_no_json(spark):
+    rows = spark.createDataFrame([(bytearray(MESSAGES[-1][0].encode()),), (None,)], "value binary")
+    decoded = topics.decode_points(rows)
+    valid = decoded.where("status = 'ok'")
+    assert valid.count() == 1
+    assert _parses(valid) == _parses(decoded) > 0
