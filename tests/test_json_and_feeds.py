@@ -6,7 +6,7 @@ import pytest
 
 from hotgrid.plans import topics as plans
 from hotgrid.session import read_table
-from hotgrid.sources import changes, topics
+from hotgrid.sources import changes, features, topics
 from hotgrid.streaming import change_feed
 
 POINT = '"geometry":{"type":"Point","coordinates":[1,2]}'
@@ -69,3 +69,11 @@ def test_filter_on_decoded_messages_parses_no_json(spark):
     valid = decoded.where("status = 'ok'")
     assert valid.count() == 1
     assert _parses(valid) == _parses(decoded) > 0
+
+
+def test_filter_on_parsed_features_parses_no_json(spark):
+    rows = spark.createDataFrame([("{%s}" % POINT,), ("{",), (None,)], "body string")
+    parsed = features.parse_features(rows, "body")
+    located = parsed.where("lon is not null and lat is not null")
+    assert [(r.lon, r.lat) for r in located.collect()] == [(1.0, 2.0)]
+    assert _parses(located) == _parses(parsed) > 0
