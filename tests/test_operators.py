@@ -255,7 +255,10 @@ def test_retile_cuts_tiles_across_cells_and_fills_gaps_with_null(spark):
                                    Row(tile_row=0, tile_col=1, width=2, pixel_values=[7.0, 8.0, float("nan")], **grid_cols),
                                    Row(tile_row=1, tile_col=1, width=2, pixel_values=[10.0, 11.0], **grid_cols)])
     tiles = tiles.withColumns({"pixel_values": F.col("pixel_values").cast("array<float>"), "width": F.col("width").cast("int")})
-    cells = grid.retile(tiles, 2).orderBy("cell_row", "cell_col").collect()
+    retiled = grid.retile(tiles, 2)
+    # Cells reach Python in groups of one, not in batches of thousands.
+    assert "FlatMapGroupsInArrow" in retiled._jdf.queryExecution().executedPlan().toString()
+    cells = retiled.orderBy("cell_row", "cell_col").collect()
     assert [(c.cell_row, c.cell_col, c.width, c.height, c.pixel_values) for c in cells] == [
         (0, 0, 2, 2, [1.0, 2.0, 4.0, None]), (0, 1, 2, 2, [3.0, 7.0, 6.0, None]), (0, 2, 1, 2, [8.0, None]),
         (1, 1, 2, 1, [None, 10.0]), (1, 2, 1, 1, [11.0])]
