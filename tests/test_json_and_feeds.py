@@ -77,3 +77,10 @@ def test_filter_on_parsed_features_parses_no_json(spark):
     located = parsed.where("lon is not null and lat is not null")
     assert [(r.lon, r.lat) for r in located.collect()] == [(1.0, 2.0)]
     assert _parses(located) == _parses(parsed) > 0
+
+
+def test_merge_decodes_the_messages_once(spark, base, monkeypatch):
+    calls, decode = [], topics.point_messages
+    monkeypatch.setattr(topics, "point_messages", lambda *args: calls.append(args) or decode(*args))
+    assert plans.point_store_merge(spark, base).count() > 0
+    assert len(calls) == 1
