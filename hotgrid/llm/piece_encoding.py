@@ -45,7 +45,8 @@ class PieceTransducer:
         plain = [i for i in ids if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i))]
         self.pieces = {self.text[i]: i for i in plain}
         self.scores = {self.text[i]: self.model.get_score(i) for i in plain}
-        self.longest = max(map(len, self.pieces))
+        # What pieces begin with: no piece goes on where a text leaves these.
+        self.beginnings = {piece[:i] for piece in self.pieces for i in range(1, len(piece) + 1)}
         self.output = [self.text[i].replace("▁", " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.output[i] = bytes([value])
@@ -74,12 +75,20 @@ class PieceTransducer:
 
     def shortest_path(self, text: str) -> list[str]:
         """The pieces, or single unknown characters, on the only path of finite weight."""
-        last = [""] + [None] * len(text)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+        if text in self.scores and self._stable("", text):
+            return [text]
+        last, known = [""] + [None] * len(text), self.pairs.get
+        for start in range(len(text)):
+            before = last[start]
+            if before is None:
+                continue
+            for end in range(start + 1, len(text) + 1):
                 piece = text[start:end]
-                if last[start] is not None and (piece in self.scores or start == end - 1) and self._stable(last[start], piece):
-                    last[end] = piece
+                if last[end] is None and (piece in self.scores or end == start + 1):
+                    stable = known((before, piece))
+                    if self._stable(before, piece) if stable is None else stable:
+                        last[end] = piece
+                if piece not in self.beginnings:
                     break
         path, end = [], len(text)
         while end:
