@@ -114,7 +114,7 @@ class UnitEncoder:
             for unit in added:
                 self.units.pop(unit, None)
         else:
-            self.kept += sum(UNIT_COST + len(unit) + len(self.units[unit]) for unit in added)
+            self.kept += UNIT_COST * len(added) + sum(map(len, added)) + sum(map(len, map(self.units.__getitem__, added)))
         return out
 
 
