@@ -1,8 +1,8 @@
 """Near-duplicate texts: an exact Jaccard join on word shingles.
 
 Two texts link when they share at least ``MIN_SHARE`` percent of the union of
-their shingles.  All sets are kept in one global order, frequent shingles
-last, so two linked sets always share a shingle within their first quarter.
+their shingles.  All sets are kept in one global order, the most common
+shingles last, so two linked sets always share a shingle within their first quarter.
 
 1. Sets meet on those first shingles.  Shingles that exactly the same sets hold,
    such as those of one passage, are one meeting that weighs as many shingles.
@@ -17,6 +17,7 @@ last, so two linked sets always share a shingle within their first quarter.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -33,9 +34,9 @@ from hotgrid.session import read_table, workspace
 
 # Percent of the union that linked sets share.
 MIN_SHARE = 75
-# Shingles ordered last, and counters kept by each task that looks for them.
-FREQUENT = 20_000
-# 64-bit words of a set's bitmap, in which every shingle sets one bit.
+# Counters of shingles by their hash, and the parts in which tasks' counters are added up.
+BUCKETS, PARTS = 1 << 22, 64
+# 64-bit words of a set's bitmap, in which each of its first shingles sets one bit.
 BITMAP = 16
 # Shingles compared at a time between two checks of the bound.
 STRIDE = 256
@@ -46,38 +47,52 @@ def needed(a, b):
     return -(-MIN_SHARE * (a + b) // (100 + MIN_SHARE))
 
 
-def frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
-    """The shingles that the most texts hold: at most ``FREQUENT``, sorted.
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(8)) & np.uint64(BUCKETS - 1)
 
-    Tasks keep Misra-Gries counters, so what is common anywhere is found.  The
-    list only sets the global order; links don't depend on it.
+
+def shingle_levels(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How common the shingles of each bucket are: 0 for most of them, else the logarithm of their number.
+
+    Every shingle of every text is counted in one of ``BUCKETS`` buckets, and a
+    bucket stands out when it holds a shingle that many texts have.  The levels
+    only set the global order; links don't depend on them.
     """
-    def summary(batches):
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    def count(batches):
+        counts = np.zeros(BUCKETS, np.uint32)
         for batch in text_slices(batches, text_col):
-            seen, seen_counts = keys, counts
-            new = [np.unique(s) for s in shingles_of(batch.column(0).to_pylist())]
-            keys, counts = np.unique(np.concatenate([*new, seen]), return_counts=True)
-            counts[np.searchsorted(keys, seen)] += seen_counts - 1
-            if len(keys) > FREQUENT:
-                counts -= np.partition(counts, -FREQUENT - 1)[-FREQUENT - 1]
-                keys, counts = keys[counts > 0], counts[counts > 0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
-
-    top = (docs.select(text_col).mapInArrow(summary, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-           .where("n > 20").orderBy(F.desc("n"), "gram").limit(FREQUENT))
-    return np.sort(np.array([r.gram for r in top.collect()], np.int64).view(np.uint64))
-
-
-def in_order(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """A text's distinct shingles in global order: by hash, frequent ones last."""
+            np.add.at(counts, _bucket(np.concatenate(shingles_of(batch.column(0).to_pylist()))), np.uint32(1))
+        if counts.any():
+            parts = [zlib.compress(np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T).tobytes(), 1) for part in np.split(counts, PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def level(batches):
+        sums = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                planes = np.frombuffer(zlib.decompress(counts), np.uint8).reshape(4, -1)
+                sums[part] = sums.get(part, 0) + np.ascontiguousarray(planes.T).view(np.uint32)[:, 0].astype(np.int64)
+        for part, n in sums.items():
+            usual = np.median(n)
+            more = n - usual
+            found = np.where(more > 20 + 4 * usual ** 0.5, np.log2(np.maximum(more, 1)), 0).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["part", "levels"])
+
+    counts = docs.select(text_col).mapInArrow(count, "part int, counts binary").repartition("part")
+    levels = np.zeros((PARTS, BUCKETS // PARTS), np.uint8)
+    for row in counts.mapInArrow(level, "part int, levels binary").collect():
+        levels[row.part] = np.frombuffer(row.levels, np.uint8)
+    return levels.reshape(-1)
+
+
+def in_order(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A text's distinct shingles in global order: common ones last, by level and then by hash."""
     grams = np.unique(grams)
-    last = np.isin(grams, frequent, assume_unique=True)
-    return np.concatenate([grams[~last], grams[last]])
+    return grams[np.argsort(levels[_bucket(grams)], kind="stable")]
 
 
 def bitmap(grams: np.ndarray) -> list[int] | None:
-    """The bits that a set's shingles set, as signed 64-bit words; none if they would fill most bits."""
+    """The bits that a set's first shingles set, as signed 64-bit words; none if they would fill most bits."""
     if len(grams) > 48 * BITMAP:
         return None
     bits = np.zeros(64 * BITMAP, bool)
@@ -85,13 +100,21 @@ def bitmap(grams: np.ndarray) -> list[int] | None:
     return np.packbits(bits).view(np.int64).tolist()
 
 
-def _may_link(n_a: Column, bits_a: Column, n_b: Column, bits_b: Column) -> Column:
-    """Whether sizes and bitmaps allow a link: every bit of one set alone is a shingle that isn't shared."""
-    def alone(x, y):
-        return F.coalesce(sum(F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(BITMAP)), F.lit(0))
+def quarter(n):
+    """How many of a set's ``n`` shingles are its first ones."""
+    return n - -(-MIN_SHARE * n // 100) + 1
+
 
-    need = _need(n_a, n_b)
-    return _sizes_fit(n_a, n_b) & (need <= n_a - alone(bits_a, bits_b)) & (need <= n_b - alone(bits_b, bits_a))
+def _may_link(n_a: Column, bits_a: list[Column], n_b: Column, bits_b: list[Column]) -> Column:
+    """Whether sizes and bitmaps allow a link: every bit of one set alone is a first shingle that isn't shared."""
+    alone = F.coalesce(sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(bits_a[1:], bits_b[1:])), F.bit_count(bits_a[0].bitwiseXOR(bits_b[0]))), F.lit(0))
+    first = n_a + n_b + 2 - F.ceil(MIN_SHARE * n_a / 100) - F.ceil(MIN_SHARE * n_b / 100)
+    return _sizes_fit(n_a, n_b) & (alone <= first - 2 * _least_met(n_a, n_b))
+
+
+def _words(end: str = "") -> list[Column]:
+    """The words of a bitmap, each in a column of its own."""
+    return [F.col(f"word{i}{end}") for i in range(BITMAP)]
 
 
 def _need(n_a: Column, n_b: Column) -> Column:
@@ -111,8 +134,8 @@ def _sizes_fit(n_a: Column, n_b: Column) -> Column:
     return _need(n_a, n_b) <= F.least(n_a, n_b)
 
 
-def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """Per text: its set's size and bitmap, and the first quarter of its set, frequent shingles apart.
+def shingle_sets(docs: DataFrame, levels: np.ndarray, id_col: str, text_col: str) -> DataFrame:
+    """Per text: its set's size and bitmap, and the first quarter of its set, common shingles apart.
 
     A set that a task has met before refers to the earlier id instead.
     """
@@ -122,17 +145,19 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: s
         def sets(ids, texts):
             sizes, same, rare, common, bits = [], [], [], [], []
             for key, grams in zip(ids.to_pylist(), shingles_of(texts)):
-                grams = in_order(grams, frequent)
+                grams = in_order(grams, levels)
                 n = len(grams)
                 first = met.setdefault(blake2b(grams.tobytes(), digest_size=16).digest(), key) if n and key is not None else key
                 own = n and first == key and key is not None
-                start = grams[:n - -(-MIN_SHARE * n // 100) + 1]
-                often = np.isin(start, frequent, assume_unique=True)
+                start = grams[:quarter(n)]
+                often = levels[_bucket(start)] > 0
                 sizes.append(n)
                 same.append(first)
-                bits.append(bitmap(grams) if own else None)
-                rare.append(start[~often].view(np.int64) if own else None)
-                common.append(start[often].view(np.int64) if own else None)
+                bits.append(bitmap(start) if own else None)
+                # 40 bits of a hash are enough to meet, and take less room.
+                start = (start >> np.uint64(24)).view(np.int64)
+                rare.append(start[~often] if own else None)
+                common.append(start[often] if own else None)
             return {"id": ids, "n": pa.array(sizes, pa.int64()), "same": pa.array(same, ids.type), "bits": pa.array(bits, pa.list_(pa.int64())),
                     "rare": pa.array(rare, pa.list_(pa.int64())), "common": pa.array(common, pa.list_(pa.int64()))}
 
@@ -143,6 +168,12 @@ def shingle_sets(docs: DataFrame, frequent: np.ndarray, id_col: str, text_col: s
                      f"n long, same {kind}, bits array<bigint>, rare array<bigint>, common array<bigint>", make)
 
 
+def set_sizes(sets: DataFrame) -> DataFrame:
+    """Per distinct set its id, size ``n`` and bitmap, one word to a column."""
+    words = [F.get("bits", F.lit(i)).alias(f"word{i}") for i in range(BITMAP)]
+    return sets.where("rare is not null").select("id", "n", *words).dropDuplicates(["id"])
+
+
 def linked_partners(probe: np.ndarray, partners: list[np.ndarray]) -> Iterator[int]:
     """Indexes of the partners that link with ``probe``, by one walk over their prefix tree.
 
@@ -185,9 +216,9 @@ def meetings(sets: DataFrame) -> DataFrame:
     rare = (sets.select("id", "n", F.explode("rare").alias("gram")).withColumns({"fits": fits, "fits_next": fits_next})
             .withColumn("part", F.sum(F.when(F.col("fits"), 0).otherwise(1)).over(by_size)).where("fits or fits_next")
             .withColumn("meeting", F.bit_xor(holders).over(Window.partitionBy("gram", "part"))))
-    # A frequent one can be held by a large share of all sets, so its hash is combined within tasks first.
+    # A common one can be held by a large share of all sets, so its hash is combined within tasks first.
     common = sets.select("id", "n", F.explode("common").alias("gram"))
-    named = common.groupBy("gram").agg(F.bit_xor(holders).alias("meeting"))
+    named = common.groupBy("gram").agg(F.bit_xor(holders).alias("meeting"), F.count("*").alias("holders")).where("holders > 1").drop("holders")
     common = common.join(bounded_broadcast(named), "gram")
     return (rare.select("meeting", "id", "n").unionByName(common.select("meeting", "id", "n"))
             .groupBy("meeting", "id", "n").agg(F.count("*").alias("weight")))
@@ -204,11 +235,11 @@ def _one_partner(met: DataFrame, rank: Column) -> DataFrame:
 
 def _all_partners(met: DataFrame, sizes: DataFrame) -> DataFrame:
     """All pairs of sets in different components that may link."""
-    one = met.join(sizes.select("id", "bits"), "id")
-    other = one.select("meeting", *[F.col(c).alias(f"{c}_b") for c in ("id", "label", "n", "bits", "weight")])
+    one = met.join(sizes.drop("n"), "id")
+    other = one.select("meeting", *[F.col(c).alias(f"{c}_b") for c in one.columns if c != "meeting"])
     n_a, n_b = F.col("n"), F.col("n_b")
     return (one.join(other, (one.meeting == other.meeting) & (F.col("id") < F.col("id_b")) & (F.col("label") != F.col("label_b"))
-                     & _may_link(n_a, F.col("bits"), n_b, F.col("bits_b")))
+                     & _may_link(n_a, _words(), n_b, _words("_b")))
             .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), _least_met(n_a, n_b).alias("least"))
             .agg(F.sum(F.least("weight", "weight_b")).alias("common")).where("common >= least").select("a", "b"))
 
@@ -235,13 +266,13 @@ def _side_by_side(pairs: DataFrame, sets: DataFrame, column: Column) -> DataFram
     return second.join(first.select(F.col("id").alias("a"), column.alias("set_a")), "a").select("a", "b", "set_a", "set_b")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, levels: np.ndarray) -> DataFrame:
     """The pairs (a, b) that link: sifted by sketches, then compared over their whole sets."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def make():
         def sets(ids, texts):
-            grams = [in_order(g, frequent) for g in shingles_of(texts)]
+            grams = [in_order(g, levels) for g in shingles_of(texts)]
             return {"id": ids, "n": [len(g) for g in grams], "sketch": [sketch(g) for g in grams], "grams": [g.tobytes() for g in grams]}
 
         return sets
@@ -282,18 +313,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     links, and a row with a null id has a null component.
     """
     workspace(docs.sparkSession)
-    frequent = frequent_shingles(docs, text_col)
+    levels = shingle_levels(docs, text_col)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = shingle_sets(docs, frequent, id_col, text_col).checkpoint()
+    sets = shingle_sets(docs, levels, id_col, text_col).checkpoint()
     met = meetings(sets).withColumn("label", F.col("id")).checkpoint()
-    sizes = sets.where("rare is not null").select("id", "n", "bits").dropDuplicates(["id"]).checkpoint()
+    sizes = set_sizes(sets).checkpoint()
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
-    links = links.unionByName(_links(_fitting(_one_partner(met, F.lit(0)), sizes, met).checkpoint(), texts, frequent))
+    links = links.unionByName(_links(_fitting(_one_partner(met, F.lit(0)), sizes, met).checkpoint(), texts, levels))
     met = _still_open(met, smallest_linked(links)).checkpoint()
-    links = links.unionByName(_links(_fitting(_one_partner(met, F.xxhash64("meeting", "id")), sizes, met).checkpoint(), texts, frequent))
+    links = links.unionByName(_links(_fitting(_one_partner(met, F.xxhash64("meeting", "id")), sizes, met).checkpoint(), texts, levels))
     met = _still_open(met, smallest_linked(links)).checkpoint()
-    links = links.unionByName(_links(_all_partners(met, sizes).checkpoint(), texts, frequent))
+    links = links.unionByName(_links(_all_partners(met, sizes).checkpoint(), texts, levels))
     labels = smallest_linked(links)
     return (sets.select("id", "n").join(labels.withColumnRenamed("u", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id")))
@@ -302,13 +333,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def _fitting(pairs: DataFrame, sizes: DataFrame, met: DataFrame) -> DataFrame:
     """Pairs (a, b) whose sizes, bitmaps and common first shingles allow a link."""
     def side(name):
-        return sizes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+        return sizes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), *[w.alias(f"word{i}_{name}") for i, w in enumerate(_words())])
 
     def at(name):
         return met.select("meeting", F.col("id").alias(name), F.col("weight").alias(f"weight_{name}"))
 
     n_a, n_b = F.col("n_a"), F.col("n_b")
-    near = (pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(n_a, F.col("bits_a"), n_b, F.col("bits_b")))
+    near = (pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(n_a, _words("_a"), n_b, _words("_b")))
             .select("a", "b", _least_met(n_a, n_b).alias("least")))
     return (near.join(at("a"), "a").join(at("b"), ["b", "meeting"]).groupBy("a", "b", "least")
             .agg(F.sum(F.least("weight_a", "weight_b")).alias("common")).where("common >= least").select("a", "b"))

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hotgrid.llm import jaccard_join
 
@@ -51,6 +52,33 @@ def test_components_equal_brute_force(spark, seed):
     assert got == brute_force([r[:2] for r in rows])
 
 
+def test_texts_that_share_a_common_passage_do_not_meet(spark):
+    rng = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, " ".join([passage, *(f"w{rng.randrange(10**9)}" for _ in range(60))])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    levels = jaccard_join.shingle_levels(docs, "text")
+    assert np.count_nonzero(levels) == 56
+    assert jaccard_join.meetings(jaccard_join.shingle_sets(docs, levels, "doc_id", "text")).count() == 0
+
+
+def test_unlinked_near_copies_are_told_apart_by_their_first_shingles(spark):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(40):
+        copy = list(base)
+        for k in rng.sample(range(400), 24):
+            copy[k] = f"x{rng.randrange(10**9)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = jaccard_join.shingle_sets(docs, jaccard_join.shingle_levels(docs, "text"), "doc_id", "text")
+    pairs = jaccard_join._all_partners(jaccard_join.meetings(sets).withColumn("label", F.col("id")), jaccard_join.set_sizes(sets))
+    assert pairs.count() < 40 * 39 / 2 / 10
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_texts(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_sketches_never_part_linked_sets():
     rng = np.random.default_rng(1)
     parted = 0
