@@ -6,8 +6,7 @@ white space) always begin and end where a pre-token does, so cutting there
 never changes the ids.  Natural text repeats its words: a worker encodes each
 distinct unit once with the tokenizers library and joins the stored ids, which
 gives the library's own result for a fraction of the work.  Long texts need no
-special case, because no call to the library sees more than a few thousand
-units.
+special case, because no call to the library sees more than one unit.
 """
 
 from __future__ import annotations
@@ -27,9 +26,9 @@ UNIT = re.compile(rf"[ \n]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 PARTS = re.compile(r"(\n?)( ?[^\W_]*)([.,;:!?%&$#*|)]*)")
 # Memory for units kept by a worker between batches, and what one costs beside its
 # characters; later units last for one batch only.
-KEPT_BYTES, UNIT_COST = 128 << 20, 200
-# Units given to the library per call.
-CALL_UNITS = 4_000
+KEPT_BYTES, UNIT_COST = 64 << 20, 200
+# A word of Latin letters is one pre-token, so the vocabulary's merges apply to it directly.
+LETTERS = re.compile(r" ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+")
 # A separator that always starts a pre-token: long texts are cut before one.
 SAFE_BREAK = re.compile(rf"(?<=[^{_SPACE}])[ \n](?=[^{_SPACE}])")
 # Characters of a long text cut into units at a time.
@@ -41,54 +40,54 @@ def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that a byte-level vocabulary writes for each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+class Units(dict):
+    """Ids of units as little-endian 32-bit integers; a unit is encoded when it is first asked for."""
+
+    def __init__(self, library: Tokenizer, special: set[str]):
+        super().__init__({"": b""})
+        self.library, self.model = library, library.model
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(1 + max(library.get_vocab().values(), default=0))]
+        # A special string is one id, so no word may be taken apart from it.
+        self.direct = not any(map(LETTERS.fullmatch, special))
+        self.added: list[str] = []
+
+    def __missing__(self, unit: str) -> bytes:
+        if self.direct and LETTERS.fullmatch(unit):
+            word = unit.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(word)])
+        elif not unit.isspace() and (m := PARTS.fullmatch(unit)) and (m[1] or m[3]) and m[2] != " " and m[3] != unit:
+            found = (self["\n"] if m[1] else b"") + self[m[2]] + self[m[3]]
+        elif unit[0] == "\n" and len(unit) > 1 and not unit.isspace():
+            found = self["\n"] + self[unit[1:]]
+        else:
+            ids = self.library.encode_batch_fast([unit], add_special_tokens=False)[0].ids
+            found = b"".join([self.id_bytes[i] for i in ids])
+        self[unit] = found
+        self.added.append(unit)
+        return found
+
+
 class UnitEncoder:
     """Encodes texts with one byte-level BPE file into little-endian 32-bit ids."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
-        self.units: dict[str, bytes] = {"": b""}
-        self.kept = 0
-        self.line_feed = self._ids("\n")
         special = {t.content for t in self.library.get_added_tokens_decoder().values()}
+        self.units = Units(self.library, special)
+        self.kept = 0
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
-    def _ids(self, text: str) -> bytes:
-        found = self.library.encode_batch_fast([text], add_special_tokens=False)[0]
-        return np.array(found.ids, dtype="<u4").tobytes()
-
-    def _learn_lines(self, units: list[str]) -> None:
-        """Encode units without line feeds, one to a line and many to a call."""
-        feed = int.from_bytes(self.line_feed, "little")
-        for i in range(0, len(units), CALL_UNITS):
-            part = units[i:i + CALL_UNITS]
-            data = self._ids("\n".join(part) + "\n")
-            ends = (np.flatnonzero(np.frombuffer(data, dtype="<u4") == feed) * 4).tolist()
-            start = 0
-            for unit, end in zip(part, ends, strict=True):
-                self.units[unit] = data[start:end]
-                start = end + 4
-
-    def _learn(self, new: set[str]) -> list[str]:
-        """Store the ids of new units; returns what was added."""
-        composed, plain = [], set()
-        for unit in new:
-            if unit.isspace():
-                self.units[unit] = self._ids(unit)
-            elif (m := PARTS.fullmatch(unit)) and (m[1] or m[3]) and m[2] != " ":
-                composed.append((unit, m[1], m[2], m[3]))
-                plain.update((m[2], m[3]))
-            elif unit[0] == "\n":
-                composed.append((unit, "\n", unit[1:], ""))
-                plain.add(unit[1:])
-            else:
-                plain.add(unit)
-        plain.difference_update(self.units)
-        self._learn_lines(list(plain))
-        for unit, feed, word, marks in composed:
-            self.units[unit] = (self.line_feed if feed else b"") + self.units[word] + self.units[marks]
-        return [*new, *plain]
-
     def _cut(self, text: str) -> list[str]:
         """Units of a text; special strings inside it end the text before them."""
         if self.special is None or not self.special.search(text):
@@ -105,16 +104,15 @@ class UnitEncoder:
         return self._encode(texts)
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [self._cut(text) if text else [] for text in texts]
-        new = set().union(*split).difference(self.units)
+        units = self.units
         full = self.kept > KEPT_BYTES
-        added = self._learn(new) if new else []
-        out = [b"".join(map(self.units.__getitem__, units)) for units in split]
+        out = [b"".join(map(units.__getitem__, self._cut(text))) if text else b"" for text in texts]
         if full:
-            for unit in added:
-                self.units.pop(unit, None)
+            for unit in units.added:
+                units.pop(unit, None)
         else:
-            self.kept += UNIT_COST * len(added) + sum(map(len, added)) + sum(map(len, map(self.units.__getitem__, added)))
+            self.kept += sum(UNIT_COST + len(unit) + len(units[unit]) for unit in units.added)
+        units.added.clear()
         return out
 
 

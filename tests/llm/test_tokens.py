@@ -46,6 +46,13 @@ def test_units_join_to_the_ids_of_the_whole_text(text):
 test_units_join_to_the_ids_of_the_whole_text.encoder = UnitEncoder(tokenizer_path())
 
 
+def test_words_go_straight_to_the_merges(monkeypatch):
+    words = [f"{a}{b}{c}" for a in ("Str", "é", "ñan", "ÿ") for b in ("", "ung", "ǅo") for c in ("able", "ß")]
+    encoder = UnitEncoder(tokenizer_path())
+    monkeypatch.setattr(encoder.units, "library", None)
+    assert np.frombuffer(encoder.encode([" ".join(words)])[0], "<u4").tolist() == ids(" ".join(words))
+
+
 def test_counts(docs):
     got = {(r.doc_id, r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.token_counts(docs, tokenizer_path()).collect()}
     want = {(i, len((t or "").encode()), len(ids(t)), len(ids(t)) > 512) for i, t in [*enumerate(TEXTS), (None, "no id")]}
