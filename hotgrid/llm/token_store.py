@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hotgrid.llm.batches import text_slices
 from hotgrid.llm.encoding import tokenizer_path, unit_encoder
-from hotgrid.llm.wavelet import WaveletMatrix
+from hotgrid.llm.wavelet import WaveletMatrix, bit_planes
 from hotgrid.session import read_table, run_folder
 
 # Ids after which a shard ends; a document is never split between shards.
@@ -49,8 +49,7 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 
         def packed():
             tokens = np.frombuffer(b"".join(data), dtype="<u4").astype(np.uint16 if depth <= 16 else np.uint32)
-            planes = [p.tobytes() for p in WaveletMatrix.build(tokens, depth).planes]
-            row = {"part": part, "shard": shard, "n_tokens": len(tokens), "planes": planes, "ids": ids,
+            row = {"part": part, "shard": shard, "n_tokens": len(tokens), "planes": bit_planes(tokens, depth), "ids": ids,
                    "lengths": [len(b) // 4 for b in data]}
             return pa.RecordBatch.from_pylist([row], arrow_schema)
 

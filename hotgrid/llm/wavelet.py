@@ -13,6 +13,16 @@ import numpy as np
 BLOCK = 4096
 
 
+def bit_planes(ids: np.ndarray, depth: int) -> list[bytes]:
+    """Bit-planes of ``ids``, all below 2**depth, from the highest bit."""
+    planes, rest = [], ids
+    for level in range(depth - 1, -1, -1):
+        bits = (rest & rest.dtype.type(1 << level)) != 0
+        planes.append(np.packbits(bits).tobytes())
+        rest = np.concatenate([np.compress(~bits, rest), np.compress(bits, rest)])
+    return planes
+
+
 class WaveletMatrix:
     """Token access, counting and lookup on packed bit-planes."""
 
@@ -27,13 +37,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, depth: int) -> WaveletMatrix:
-        """Bit-planes of ``ids``, all below 2**depth."""
-        planes, rest = [], ids
-        for level in range(depth - 1, -1, -1):
-            bits = (rest >> level & 1).astype(bool)
-            planes.append(np.packbits(bits).tobytes())
-            rest = np.concatenate([rest[~bits], rest[bits]])
-        return cls(len(ids), planes)
+        """The matrix of ``ids``, all below 2**depth."""
+        return cls(len(ids), bit_planes(ids, depth))
 
     def _bit(self, level: int, i: int) -> int:
         return int(self.planes[level][i >> 3]) >> (7 - (i & 7)) & 1
