@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.batches import map_texts, text_column
+from hotgrid.llm.batches import map_texts, text_slices
 from hotgrid.session import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -148,13 +148,17 @@ def redact_secrets(docs: DataFrame, ranks: str, mask: str = "[secret]", max_rati
                    text_col: str = "text") -> DataFrame:
     """Replace every secret in ``text_col`` by ``mask``; rows and other columns stay as they are.
 
-    Null texts stay null, and repeated rows are masked alike.
+    Null texts stay null, and repeated rows are masked alike.  Masked texts leave
+    the worker a few megabytes at a time.
     """
-    def make():
+    def run(batches):
         encoding = rank_encoding(ranks)
-        return lambda texts: pa.array([_masked(t, find_secrets(t, encoding, max_ratio), mask) for t in texts], pa.string())
+        for batch in text_slices(batches, text_col):
+            texts = batch.column(text_col).to_pylist()
+            masked = pa.array([_masked(t, find_secrets(t, encoding, max_ratio), mask) for t in texts], pa.string())
+            yield batch.set_column(batch.schema.get_field_index(text_col), text_col, masked)
 
-    return docs.withColumn(text_col, text_column(text_col, "string", make))
+    return docs.mapInArrow(run, docs.schema)
 
 
 def _masked(text: str | None, spans: list[tuple[int, int, int]], mask: str) -> str | None:

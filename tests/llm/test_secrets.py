@@ -5,6 +5,8 @@ import re
 import string
 import time
 
+import pyarrow as pa
+
 from hotgrid.llm import secrets
 
 HEX40 = "0123456789abcdef" * 2 + "01234567"
@@ -67,3 +69,18 @@ def test_time_grows_with_the_length_of_the_text():
         return time.process_time() - start
 
     assert seconds(text) < 4 * seconds(text[:text.index("\n", len(text) // 2)]) + 0.1
+
+
+def test_masked_texts_leave_a_few_megabytes_at_a_time():
+    class Table:
+        """Hands out the function that a worker would run."""
+        schema = None
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    texts = [f"password=made_up_for_this_test {'word ' * 20_000}"] * 100
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts)], ["doc_id", "text"])
+    found = list(secrets.redact_secrets(Table(), secrets.ranks_path())(iter([batch])))
+    assert max(sum(map(len, b.column("text").to_pylist())) for b in found) < 3 << 20
+    assert [t for b in found for t in b.column("text").to_pylist()] == [f"[secret] {'word ' * 20_000}"] * 100
