@@ -38,6 +38,8 @@ MIN_SHARE = 75
 BUCKETS, PARTS = 1 << 22, 64
 # 64-bit words of a set's bitmap, in which each of its first shingles sets one bit.
 BITMAP = 16
+# Copies of sets, in rows, that are broadcast to leave them out.
+COPIES = 1_000_000
 # Shingles compared at a time between two checks of the bound.
 STRIDE = 256
 
@@ -137,35 +139,45 @@ def _sizes_fit(n_a: Column, n_b: Column) -> Column:
 def shingle_sets(docs: DataFrame, levels: np.ndarray, id_col: str, text_col: str) -> DataFrame:
     """Per text: its set's size and bitmap, and the first quarter of its set, common shingles apart.
 
-    A set that a task has met before refers to the earlier id instead.
+    ``key`` is a 128-bit hash of the whole set.  A set that a task has met
+    before refers to the earlier id instead.
     """
     def make():
         met: dict[bytes, object] = {}
 
         def sets(ids, texts):
-            sizes, same, rare, common, bits = [], [], [], [], []
+            sizes, same, keys, rare, common, bits = [], [], [], [], [], []
             for key, grams in zip(ids.to_pylist(), shingles_of(texts)):
                 grams = in_order(grams, levels)
                 n = len(grams)
-                first = met.setdefault(blake2b(grams.tobytes(), digest_size=16).digest(), key) if n and key is not None else key
+                name = blake2b(grams.tobytes(), digest_size=16).digest()
+                first = met.setdefault(name, key) if n and key is not None else key
                 own = n and first == key and key is not None
                 start = grams[:quarter(n)]
                 often = levels[_bucket(start)] > 0
                 sizes.append(n)
                 same.append(first)
+                keys.append(name if own else None)
                 bits.append(bitmap(start) if own else None)
                 # 40 bits of a hash are enough to meet, and take less room.
                 start = (start >> np.uint64(24)).view(np.int64)
                 rare.append(start[~often] if own else None)
                 common.append(start[often] if own else None)
-            return {"id": ids, "n": pa.array(sizes, pa.int64()), "same": pa.array(same, ids.type), "bits": pa.array(bits, pa.list_(pa.int64())),
+            return {"id": ids, "n": pa.array(sizes, pa.int64()), "same": pa.array(same, ids.type), "key": pa.array(keys, pa.binary()), "bits": pa.array(bits, pa.list_(pa.int64())),
                     "rare": pa.array(rare, pa.list_(pa.int64())), "common": pa.array(common, pa.list_(pa.int64()))}
 
         return sets
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text",
-                     f"n long, same {kind}, bits array<bigint>, rare array<bigint>, common array<bigint>", make)
+                     f"n long, same {kind}, key binary, bits array<bigint>, rare array<bigint>, common array<bigint>", make)
+
+
+def same_sets(sets: DataFrame) -> DataFrame:
+    """Rows (id, key, first): sets that another task has found too, with the smallest id that has the same one."""
+    own = sets.where("key is not null").select("id", "key")
+    firsts = own.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    return own.join(firsts, "key").where("id <> first").select("id", "key", "first")
 
 
 def set_sizes(sets: DataFrame) -> DataFrame:
@@ -316,10 +328,14 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     levels = shingle_levels(docs, text_col)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = shingle_sets(docs, levels, id_col, text_col).checkpoint()
-    met = meetings(sets).withColumn("label", F.col("id")).checkpoint()
-    sizes = set_sizes(sets).checkpoint()
+    # Of equal sets only one is compared with others, however many tasks have found it.
+    copies = same_sets(sets).checkpoint()
+    unlike = sets.join(bounded_broadcast(copies.select("id", "key"), COPIES), ["id", "key"], "left_anti")
+    met = meetings(unlike).withColumn("label", F.col("id")).checkpoint()
+    sizes = set_sizes(unlike).checkpoint()
 
     links = sets.where("same <> id").select(F.col("id").alias("u"), F.col("same").alias("v"))
+    links = links.unionByName(copies.select(F.col("id").alias("u"), F.col("first").alias("v")))
     links = links.unionByName(_links(_fitting(_one_partner(met, F.lit(0)), sizes, met).checkpoint(), texts, levels))
     met = _still_open(met, smallest_linked(links)).checkpoint()
     links = links.unionByName(_links(_fitting(_one_partner(met, F.xxhash64("meeting", "id")), sizes, met).checkpoint(), texts, levels))

@@ -79,6 +79,15 @@ def test_unlinked_near_copies_are_told_apart_by_their_first_shingles(spark):
     assert got == brute_force(rows)
 
 
+def test_one_of_equal_sets_is_compared_however_many_tasks_find_it(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(i % 2, 60))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    sets = jaccard_join.shingle_sets(docs, jaccard_join.shingle_levels(docs, "text"), "doc_id", "text").cache()
+    copies = jaccard_join.same_sets(sets).cache()
+    assert {r.first for r in copies.collect()} == {r.id for r in sets.where("same = id").groupBy("key").agg(F.min("id").alias("id")).collect()}
+    assert sets.where("key is not null").count() - copies.count() == 2
+
+
 def test_sketches_never_part_linked_sets():
     rng = np.random.default_rng(1)
     parted = 0
